@@ -26,3 +26,28 @@ def job_folder(spark: SparkSession, job: str, folder: str | None) -> str:
 
 def sub(folder: str, name: str) -> str:
     return os.path.join(folder, name)
+
+
+def write_tagged(tagged: DataFrame, folder: str, typed: list[str], raw_col: str) -> DataFrame:
+    """Write a tagged ingest in one pass and return its typed rows, read back from the written table.
+
+    Valid and invalid rows go to ``status=valid`` and ``status=invalid`` of one
+    table partitioned by status; silently dropped rows are not written.  The
+    raw text is kept only for invalid rows (the quarantine), with its reason.
+    """
+    from pyspark.sql import functions as F
+    from eddy.operators.ingest import DROPPED, INVALID, VALID
+    out = tagged.filter(F.col("status") != DROPPED).select(
+        *typed, F.when(F.col("status") == INVALID, F.col(raw_col)).alias(raw_col), "reason", "status")
+    path = sub(folder, "ingest")
+    out.write.partitionBy("status").mode("errorifexists").parquet(path)
+    written = tagged.sparkSession.read.schema(out.schema).parquet(path)
+    return written.filter(F.col("status") == VALID).select(*typed)
+
+
+def read_quarantine(spark: SparkSession, folder: str, ids: list[str], raw_col: str) -> DataFrame:
+    """The quarantined rows written by ``write_tagged``: ids, raw text and reason."""
+    from pyspark.sql import functions as F
+    from eddy.operators.ingest import INVALID
+    data = spark.read.parquet(sub(folder, "ingest"))
+    return data.filter(F.col("status") == INVALID).select(*ids, raw_col, "reason")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -47,10 +48,21 @@ def assert_same_rows(spark_df, root: str, sql: str, rel: float = 1e-9) -> int:
     right = _normalise(duckdb_frame(root, sql))
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
     assert len(left) == len(right), f"row counts differ: spark {len(left)} vs reference {len(right)}"
+    def cell(v):
+        if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+            return None
+        if isinstance(v, pd.Timestamp):
+            v = v.to_pydatetime()
+        if isinstance(v, datetime.datetime):
+            return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        if isinstance(v, datetime.date):
+            return datetime.datetime(v.year, v.month, v.day)
+        if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+            return v.item()
+        return v
+
     def rows(df):
-        recs = [tuple(None if (v is pd.NaT or (isinstance(v, float) and math.isnan(v))) else
-                      (v.to_pydatetime() if isinstance(v, pd.Timestamp) else v) for v in r)
-                for r in df.astype(object).itertuples(index=False, name=None)]
+        recs = [tuple(cell(v) for v in r) for r in df.astype(object).itertuples(index=False, name=None)]
         return sorted(recs, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
     lrows, rrows = rows(left), rows(right)
     for i, (a, b) in enumerate(zip(lrows, rrows)):
