@@ -21,3 +21,15 @@ def window_start_ms(ms: Column, size_ms: int) -> Column:
 def hour_start_ms(ms: Column) -> Column:
     """Start of the UTC hour holding the epoch-millisecond value ``ms``."""
     return window_start_ms(ms, HOUR_MS)
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The first instant of the UTC hour holding ``ts``, whatever the session time zone."""
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(HOUR_MS * 1000).cast("bigint")))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    seconds = F.unix_seconds(ts)
+    return F.date_from_unix_date(((seconds - F.pmod(seconds, F.lit(86400))) / 86400).cast("int"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eddy.functions.timecols import HOUR_MS, hour_start_ms, window_start_ms
+from eddy.functions.timecols import hour_start_ms, utc_date, utc_hour_start, window_start_ms
 from eddy.operators import sketches
 from eddy.operators.ingest import CLICK_COLUMNS, tag_clicks, valid_clicks, valid_rows
 from eddy.operators.dedup import collapse_copies
@@ -74,7 +74,7 @@ def with_delay(df: DataFrame) -> DataFrame:
 
 def click_delay_profile(spark: SparkSession, root: str, late_after_ms: int = MINUTE_MS) -> DataFrame:
     """Per arrival hour: clicks, clicks arriving more than ``late_after_ms`` late, min and max delay."""
-    d = with_delay(clicks(spark, root)).withColumn("hour_start", F.date_trunc("hour", "arrival_ts"))
+    d = with_delay(clicks(spark, root)).withColumn("hour_start", utc_hour_start(F.col("arrival_ts")))
     return d.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.count(F.when(F.col("delay_ms") > late_after_ms, 1)).alias("late_clicks"),
@@ -121,7 +121,7 @@ WHERE rank <= 5
 
 def hourly_unique_users(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct users and clicks per arrival hour."""
-    c = clicks(spark, root).withColumn("hour_start", F.date_trunc("hour", "arrival_ts"))
+    c = clicks(spark, root).withColumn("hour_start", utc_hour_start(F.col("arrival_ts")))
     return c.groupBy("hour_start").agg(F.countDistinct("user_id").alias("users"), F.count(F.lit(1)).alias("clicks"))
 
 
@@ -134,7 +134,7 @@ FROM ({VALID_CLICKS_SQL}) GROUP BY 1
 
 def hourly_unique_users_approx(spark: SparkSession, root: str) -> DataFrame:
     """Clicks and a HyperLogLog++ estimate of distinct users per arrival hour (1% rsd)."""
-    c = clicks(spark, root).withColumn("hour_start", F.date_trunc("hour", "arrival_ts"))
+    c = clicks(spark, root).withColumn("hour_start", utc_hour_start(F.col("arrival_ts")))
     return c.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.greatest(sketches.approx_distinct(F.col("user_id")), F.lit(1).cast("bigint")).alias("users_est"))
@@ -142,7 +142,7 @@ def hourly_unique_users_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def top_users_by_page_views(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` users with the most valid clicks on each UTC arrival day, ties by user id."""
-    per_day = (clicks(spark, root).withColumn("day", F.to_date("arrival_ts"))
+    per_day = (clicks(spark, root).withColumn("day", utc_date(F.col("arrival_ts")))
                .groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("clicks")))
     ranked = top_k_per_group(per_day, ["day"], k, [F.col("clicks").desc(), F.col("user_id").asc()])
     return ranked.select("day", F.col("rank").cast("int"), "user_id", "clicks")
@@ -159,7 +159,7 @@ WHERE rank <= 10
 
 def click_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival hour: clicks and approximate median and 99th percentile of the arrival delay."""
-    d = with_delay(clicks(spark, root)).withColumn("hour_start", F.date_trunc("hour", "arrival_ts"))
+    d = with_delay(clicks(spark, root)).withColumn("hour_start", utc_hour_start(F.col("arrival_ts")))
     q = d.groupBy("hour_start").agg(F.count(F.lit(1)).alias("clicks"),
                                     sketches.approx_quantiles(F.col("delay_ms"), [0.5, 0.99]).alias("_q"))
     return q.select("hour_start", "clicks", F.col("_q")[0].alias("p50_delay_ms"), F.col("_q")[1].alias("p99_delay_ms"))

@@ -15,7 +15,12 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Upper bound on files per micro-batch, so a catch-up run over a large capture
+# proceeds in bounded batches instead of one batch holding everything.
+MAX_FILES_PER_TRIGGER = 256
+
+
+def stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     return read_table_stream(spark, root, name, max_files_per_trigger)
 
 

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from eddy.functions.timecols import utc_hour_start
 from eddy.plans import clicks, readings, text
 
 
@@ -61,7 +62,7 @@ def test_host_free_quantiles_within_rank_error(spark, root):
 
 
 def test_click_delay_quantiles_within_rank_error(spark, root):
-    d = clicks.with_delay(clicks.clicks(spark, root)).withColumn("h", F.date_trunc("hour", "arrival_ts"))
+    d = clicks.with_delay(clicks.clicks(spark, root)).withColumn("h", utc_hour_start(F.col("arrival_ts")))
     vals = {}
     for r in d.select("h", "delay_ms").collect():
         vals.setdefault(r["h"], []).append(r["delay_ms"])
