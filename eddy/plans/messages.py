@@ -9,7 +9,10 @@ from eddy.operators.dedup import collapse_copies
 from eddy.operators.ingest import MESSAGE_COLUMNS, tag_messages, valid_messages
 from eddy.operators.lateness import flag_late
 from eddy.operators.lookup import latest_per_key, lookup_left
-from eddy.plans.common import job_folder, table, write_tagged
+from eddy.plans.common import job_folder, stream, sub, table, write_tagged
+from eddy.streaming.batches import read_committed
+from eddy.streaming.ordered import run_ordered_windows
+from pyspark.sql.types import StructType
 from eddy.plans.sql_common import VALID_MESSAGES_SQL
 
 HOUR_MS = 3_600_000
@@ -43,16 +46,36 @@ def _late_flagged(spark: SparkSession, root: str, window_ms: int) -> DataFrame:
     return flag_late(messages(spark, root), "record_id", "time_long", window_ms)
 
 
-def windowed_message_count(spark: SparkSession, root: str, window_ms: int = 2000) -> DataFrame:
-    """Messages per name per event-time window, late messages dropped.
+COUNT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
+    {"name": "window_start_ms", "type": "long", "nullable": True, "metadata": {}},
+    {"name": "window_end_ms", "type": "long", "nullable": True, "metadata": {}},
+    {"name": "name", "type": "string", "nullable": True, "metadata": {}},
+    {"name": "cnt", "type": "long", "nullable": True, "metadata": {}}]})
 
-    Replays the zero-delay watermark exactly: a message is late when its
-    window's end minus 1 ms is at or below the largest event time of any
-    earlier valid message (arrival order = ``record_id``).  Messages without
-    a time count at time 0.  Null names form one group.
+
+def windowed_message_count(spark: SparkSession, root: str, window_ms: int = 2000, work_dir: str | None = None,
+                           console_rows: int = 20) -> DataFrame:
+    """Messages per name per event-time window from the JSON stream, late messages dropped.
+
+    Runs as a checkpointed stream: every micro-batch is parsed (unparsable
+    messages quarantined), flagged with the exact zero-delay watermark rule (a
+    message is late when its window's end minus 1 ms is at or below the
+    largest event time of any earlier valid message, arrival order =
+    ``record_id``; a missing time counts as 0), and its partial counts are
+    committed exactly once.  Null names form one group.  The combined counts
+    are printed and returned.
     """
-    counted = _late_flagged(spark, root, window_ms).filter(~F.col("late"))
-    return counted.groupBy("window_start_ms", "window_end_ms", "name").agg(F.count(F.lit(1)).alias("cnt"))
+    folder = job_folder(spark, "windowed_message_count", work_dir)
+    tagged = tag_messages(stream(spark, root, "message_log"))
+    run_ordered_windows(tagged, sub(folder, "out"), sub(folder, "checkpoint"), "record_id", "time_long", window_ms,
+                        MESSAGE_COLUMNS, "raw_value",
+                        lambda rows: rows.groupBy("window_start_ms", "window_end_ms", "name").agg(F.count(F.lit(1)).alias("cnt")),
+                        ["record_id", "name", "time_long", "window_start_ms", "watermark_ms"])
+    parts = read_committed(spark, sub(folder, "out"), "partials", COUNT_SCHEMA)
+    counts = parts.groupBy("window_start_ms", "window_end_ms", "name").agg(F.sum("cnt").alias("cnt"))
+    if console_rows:
+        counts.show(console_rows, truncate=False)
+    return counts
 
 
 def windowed_message_count_live(messages_stream: DataFrame, window_ms: int = 2000, delay: str = "0 seconds") -> DataFrame:

@@ -22,7 +22,8 @@ from eddy.operators.sequences import consecutive_gaps
 from eddy.plans.common import job_folder, stream, sub, table, write_tagged
 from eddy.plans.sql_common import VALID_READINGS_SQL
 from eddy.sinks.files import delimited_line, write_lines
-from eddy.streaming.batches import Output, read_latest, run_to_completion
+from eddy.streaming.batches import Output, read_committed, read_latest, run_to_completion
+from eddy.streaming.ordered import run_ordered_windows
 
 GIB = 1 << 30
 MARCH_4_2024_MS = 1_709_510_400_000  # 2024-03-04 00:00 UTC, the reference time of the trend level
@@ -172,20 +173,39 @@ def _late_flagged(spark: SparkSession, root: str, window_ms: int) -> DataFrame:
     return flag_late(readings(spark, root), "record_id", "ts_ms", window_ms)
 
 
-def windowed_host_mean(spark: SparkSession, root: str, window_ms: int = 2000, out_dir: str | None = None) -> DataFrame:
-    """Integer mean free bytes per host per event-time window, late readings dropped; written as text lines.
+PARTIAL_MEAN_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
+    {"name": "window_start_ms", "type": "long", "nullable": True, "metadata": {}},
+    {"name": "window_end_ms", "type": "long", "nullable": True, "metadata": {}},
+    {"name": "host", "type": "string", "nullable": True, "metadata": {}},
+    {"name": "sum_value", "type": "decimal(38,0)", "nullable": True, "metadata": {}},
+    {"name": "readings", "type": "long", "nullable": True, "metadata": {}}]})
+
+
+def _partial_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start_ms", "window_end_ms", "host").agg(
+        F.sum(F.col("value").cast("decimal(38,0)")).alias("sum_value"), F.count(F.lit(1)).alias("readings"))
 
-    Late means: the window's end minus 1 ms is at or below the largest event
-    time of any earlier valid reading (zero-delay watermark, arrival order =
-    ``record_id``).  The mean is the exact sum divided by the count, truncated
-    toward zero.
+
+def windowed_host_mean(spark: SparkSession, root: str, window_ms: int = 2000, work_dir: str | None = None) -> DataFrame:
+    """Integer mean free bytes per host per event-time window from the readings stream, late readings dropped.
+
+    Runs as a checkpointed stream: every micro-batch is parsed (comma-free
+    lines dropped, malformed ones quarantined), flagged with the exact
+    zero-delay watermark rule (a reading is late when its window's end minus
+    1 ms is at or below the largest event time of any earlier valid reading,
+    arrival order = ``record_id``), and its partial sums and counts are
+    committed exactly once.  The means (exact sum divided by count, truncated
+    toward zero) are written as text lines ``start,end,host,mean`` and read back.
     """
-    folder = job_folder(spark, "windowed_host_mean", out_dir)
-    used = _late_flagged(spark, root, window_ms).filter(~F.col("late"))
-    means = used.groupBy("window_start_ms", "window_end_ms", "host").agg(
-        F.sum(F.col("value").cast("decimal(38,0)")).alias("_s"), F.count(F.lit(1)).alias("_n"))
-    means = means.select("window_start_ms", "window_end_ms", "host",
-                         F.expr("CAST(_s div _n AS BIGINT)").alias("mean"))
+    folder = job_folder(spark, "windowed_host_mean", work_dir)
+    tagged = tag_readings(stream(spark, root, "host_readings"))
+    run_ordered_windows(tagged, sub(folder, "out"), sub(folder, "checkpoint"), "record_id", "ts_ms", window_ms,
+                        READING_COLUMNS, "raw_value", _partial_sums,
+                        ["record_id", "ts_ms", "host", "value", "window_start_ms", "watermark_ms"])
+    parts = read_committed(spark, sub(folder, "out"), "partials", PARTIAL_MEAN_SCHEMA)
+    means = parts.groupBy("window_start_ms", "window_end_ms", "host").agg(
+        F.sum("sum_value").alias("_s"), F.sum("readings").alias("_n"))
+    means = means.select("window_start_ms", "window_end_ms", "host", F.expr("CAST(_s div _n AS BIGINT)").alias("mean"))
     path = sub(folder, "means")
     write_lines(means, delimited_line(["window_start_ms", "window_end_ms", "host", "mean"], ","), path)
     p = F.split(F.col("value"), ",", -1)

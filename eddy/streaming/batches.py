@@ -54,14 +54,21 @@ def _committed(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def batch_writer(root: str, outputs: list[Output], console_rows: int = 0) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``outputs`` of every batch exactly once under ``root``."""
+def batch_writer(root: str, outputs: list[Output], console_rows: int = 0,
+                 prepare: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing ``outputs`` of every batch exactly once under ``root``.
+
+    ``prepare``, when given, turns the micro-batch into the rows all outputs
+    share; it runs once per attempt and may read earlier committed outputs.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         commits = _committed(spark, root)
         if commits is not None and commits.filter(F.col("batch") == batch_id).limit(1).count() > 0:
             return
         attempt = "a" + uuid.uuid4().hex
+        if prepare is not None:
+            batch = prepare(batch)
         batch.persist()
         try:
             for out in outputs:
@@ -83,11 +90,12 @@ def batch_writer(root: str, outputs: list[Output], console_rows: int = 0) -> Cal
 
 def run_batches(stream: DataFrame, root: str, outputs: list[Output], checkpoint: str,
                 output_mode: str = "append", console_rows: int = 0, available_now: bool = True,
-                processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
+                processing_time: str | None = None, query_name: str | None = None,
+                prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Start ``stream`` with the exactly-once batch writer; bounded runs use ``availableNow``."""
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(batch_writer(root, outputs, console_rows)))
+              .foreachBatch(batch_writer(root, outputs, console_rows, prepare)))
     if query_name:
         writer = writer.queryName(query_name)
     if processing_time:
@@ -98,9 +106,11 @@ def run_batches(stream: DataFrame, root: str, outputs: list[Output], checkpoint:
 
 
 def run_to_completion(stream: DataFrame, root: str, outputs: list[Output], checkpoint: str,
-                      output_mode: str = "append", console_rows: int = 0) -> None:
+                      output_mode: str = "append", console_rows: int = 0,
+                      prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Process everything currently available, then stop; raises the query's error if it failed."""
-    query = run_batches(stream, root, outputs, checkpoint, output_mode, console_rows, available_now=True)
+    query = run_batches(stream, root, outputs, checkpoint, output_mode, console_rows, available_now=True,
+                        prepare=prepare)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
