@@ -20,12 +20,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.session import work_root
+
 
 def max_before(df: DataFrame, order_col: str, value_col: str, out: str,
-               bits: int = 16, levels: int = 3) -> DataFrame:
+               bits: int = 16, levels: int = 3, materialize: bool = True) -> DataFrame:
     """Add ``out``: the maximum of ``value_col`` over rows with a smaller ``order_col`` (null if none).
 
-    ``order_col`` must be unique and non-null.
+    ``order_col`` must be unique and non-null.  With ``materialize`` the
+    bucketed rows are checkpointed once into the session's shared checkpoint
+    folder, because both the per-bucket table and the final join read them;
+    without it the input would be scanned and parsed once per reader.
     """
     if levels == 0:
         w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -37,10 +42,13 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out: str,
     with_bucket = df.withColumn(bucket, F.shiftright(F.col(order_col), bits))
     w = Window.partitionBy(bucket).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     inside = with_bucket.withColumn(inner, F.max(value_col).over(w))
+    if materialize:
+        work_root(df.sparkSession)
+        inside = inside.checkpoint(eager=True)
     # Aggregating the windowed rows reuses their shuffle (already partitioned by bucket),
     # so the input is scanned and exchanged once.
     buckets = inside.groupBy(bucket).agg(F.max(value_col).alias(bucket_max))
-    carried = max_before(buckets, bucket, bucket_max, carry, bits, levels - 1).select(bucket, carry)
+    carried = max_before(buckets, bucket, bucket_max, carry, bits, levels - 1, materialize=False).select(bucket, carry)
     joined = inside.join(carried, bucket, "left")
     return joined.withColumn(out, F.greatest(F.col(inner), F.col(carry))).drop(bucket, inner, carry)
 
