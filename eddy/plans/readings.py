@@ -17,7 +17,6 @@ from eddy.functions.timecols import HOUR_MS, hour_start_ms, window_start_ms
 from eddy.operators import sketches
 from eddy.operators.ingest import READING_COLUMNS, tag_readings, valid_readings, valid_rows
 from eddy.operators.lateness import flag_late
-from eddy.operators.lookup import fits_broadcast
 from eddy.operators.sequences import consecutive_gaps
 from eddy.plans.common import job_folder, stream, sub, table, write_tagged
 from eddy.plans.sql_common import VALID_READINGS_SQL
@@ -102,19 +101,18 @@ GROUP BY host HAVING min(ts_ms) < max(ts_ms)
 """
 
 
-def host_reading_anomalies(spark: SparkSession, root: str, threshold: float = 3.0,
-                           max_broadcast_groups: int = 2_000_000) -> DataFrame:
+def host_reading_anomalies(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
     """Readings more than ``threshold`` population standard deviations from their host-hour mean.
 
-    Group statistics are a partial aggregate; they are joined back to the
-    readings by broadcast when the number of groups is within
-    ``max_broadcast_groups``, else by a shuffle join.
+    Group statistics are a partial aggregate (one row per host-hour, a hot
+    host is pre-summed per task).  They are joined back on (host, hour):
+    adaptive execution measures the materialised statistics and broadcasts
+    them only when they are below its broadcast threshold, otherwise it keeps
+    a shuffle join and splits a skewed host-hour partition.
     """
     r = _hourly(readings(spark, root))
     stats = r.groupBy("host", "hour_start_ms").agg(F.avg("value").alias("_m"), F.stddev_pop("value").alias("_sd"))
     stats = stats.filter(F.col("_sd") > 0)
-    if fits_broadcast(stats, max_broadcast_groups):
-        stats = F.broadcast(stats)
     j = r.join(stats, ["host", "hour_start_ms"])
     z = (F.col("value") - F.col("_m")) / F.col("_sd")
     return j.filter(F.abs(F.col("value") - F.col("_m")) > threshold * F.col("_sd")).select(
