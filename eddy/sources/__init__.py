@@ -2,7 +2,7 @@
 
 from eddy.sources.jdbc import read_jdbc_ranges
 from eddy.sources.streams import read_table_stream, read_topic_stream, read_socket_stream
-from eddy.sources.tables import read_table, table_path
+from eddy.sources.tables import read_table, read_text_lines, table_path
 
 __all__ = ["read_jdbc_ranges", "read_socket_stream", "read_table", "read_table_stream",
-           "read_topic_stream", "table_path"]
+           "read_text_lines", "read_topic_stream", "table_path"]

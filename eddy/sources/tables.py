@@ -18,3 +18,8 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under ``root`` as a batch DataFrame."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as one row per line in column ``line``; no header handling."""
+    return spark.read.text(path).withColumnRenamed("value", "line")

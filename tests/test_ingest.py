@@ -37,6 +37,7 @@ def test_readings_drop_comma_free_lines_and_quarantine_malformed_ones(spark):
 
 
 def test_messages_follow_the_binding_rules(spark):
+    # Made-up messages covering each binding rule.
     values = ['{"timeLong":1000,"name":"a","bizID":"b1","time":"t","message":"hi"}',
               '{"timeLong":"1500","name":"a"}', '{"name":"b"}', "null", " null ", None,
               '{"timeLong":2000,"name":"a"}', "{bad", '{"timeLong":1.5}', '{"timeLong":"x"}',
@@ -74,6 +75,7 @@ def test_message_validity_agrees_with_a_json_parser(spark, data_dir):
 
 
 def test_season_lines(spark):
+    # Made-up season lines: a good line, a header, a byte-order mark, a DNP field, short, empty, padded.
     lines = ["13-14,Kai-Lan,80,80,35.5,3.1,1.2,0.4,27.9", "season,player,play_num,first_court,time,a,s,b,scores",
              "﻿13-14,Kai-Lan,80,80,35.5,3.1,1.2,0.4,27.9", "13-14,Kai-Lan,80,80,DNP,3.1,1.2,0.4,27.9",
              "13-14,Kai-Lan,80", "", "13-14,Kai-Lan,80,80, 35.5 ,.5,1e1,3.,27.9,extra,,",
