@@ -20,7 +20,7 @@ from eddy.operators import sketches
 from eddy.operators.ingest import CLICK_COLUMNS, tag_clicks, valid_clicks, valid_rows
 from eddy.operators.dedup import collapse_copies
 from eddy.operators.topk import top_k_per_group
-from eddy.plans.common import job_folder, stream, sub, table, write_tagged
+from eddy.plans.common import checkpointed, job_folder, stream, sub, table, write_tagged
 from eddy.plans.sql_common import VALID_CLICKS_SQL
 from eddy.streaming.batches import Output, read_latest, run_to_completion
 
@@ -194,8 +194,8 @@ def crawler_user_detection(spark: SparkSession, root: str, max_share: float = 0.
                                                 F.max("n").alias("peak_per_minute"))
     users = c.groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks"),
                                      F.approx_count_distinct("item_id", 0.01).alias("distinct_items_est"))
-    total = users.agg(F.sum("clicks")).first()[0] or 1
-    joined = users.join(minutes, "user_id")
+    joined = checkpointed(users.join(minutes, "user_id"))
+    total = joined.agg(F.sum("clicks")).first()[0] or 1
     share = F.col("clicks") / F.lit(float(total))
     reason = (F.when(share > max_share, F.lit("traffic_share"))
               .when((F.col("clicks") >= min_clicks) & (F.col("peak_per_minute") > max_per_minute), F.lit("click_rate")))

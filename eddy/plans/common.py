@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eddy.session import new_work_dir
+from eddy.session import new_work_dir, work_root
 from eddy.sources.streams import read_table_stream
 from eddy.sources.tables import read_table
 
@@ -24,6 +24,16 @@ def stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int
     return read_table_stream(spark, root, name, max_files_per_trigger)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder (reliable, lineage cut).
+
+    Used for small aggregates that a job reads twice, for example once for a
+    scalar threshold and once for the result, so the raw input is parsed once.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_folder(spark: SparkSession, job: str, folder: str | None) -> str:
     """``folder`` when given (to resume a stream from its checkpoint), else a fresh work folder."""
     return folder or new_work_dir(spark, job)

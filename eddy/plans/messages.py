@@ -9,7 +9,7 @@ from eddy.operators.dedup import collapse_copies
 from eddy.operators.ingest import MESSAGE_COLUMNS, tag_messages, valid_messages
 from eddy.operators.lateness import flag_late
 from eddy.operators.lookup import latest_per_key, lookup_left
-from eddy.plans.common import job_folder, stream, sub, table, write_tagged
+from eddy.plans.common import checkpointed, job_folder, stream, sub, table, write_tagged
 from eddy.streaming.batches import read_committed
 from eddy.streaming.ordered import run_ordered_windows
 from pyspark.sql.types import StructType
@@ -144,6 +144,7 @@ def message_volume_forecast(spark: SparkSession, root: str, window_ms: int = HOU
     per = (m.withColumn("w", (t - F.pmod(t, F.lit(window_ms).cast("bigint"))) / F.lit(window_ms))
            .withColumn("w", F.col("w").cast("bigint"))
            .groupBy("name", "w").agg(F.count(F.lit(1)).alias("n")))
+    per = checkpointed(per)
     last = per.agg(F.max("w")).first()[0]
     if last is None:
         last = 0

@@ -16,7 +16,7 @@ from eddy.operators.tokenize import count_by, explode_commas, explode_spaces, ex
 from eddy.operators.topk import top_k
 from eddy.operators.windows import windowed_counts
 from eddy.operators.routing import keyed, with_prefix
-from eddy.plans.common import job_folder, stream, sub, table
+from eddy.plans.common import checkpointed, job_folder, stream, sub, table
 from eddy.plans.sql_common import WORDS_SQL, java_split_sql
 from eddy.sinks.files import delimited_line, write_lines, write_lines_counted
 from eddy.sinks.lists import push_to_lists
@@ -117,7 +117,7 @@ def word_heavy_hitters_approx(spark: SparkSession, root: str, support: float = 0
     the threshold filter needs no join.  Counts are exact, which is within any
     error allowance.
     """
-    counts = word_counts(spark, root)
+    counts = checkpointed(word_counts(spark, root))
     total = counts.agg(F.sum("cnt")).first()[0] or 0
     return counts.filter(F.col("cnt") >= F.lit(support * total)).select("word", F.col("cnt").alias("est_cnt"))
 
