@@ -102,6 +102,12 @@ def tag_readings(raw: DataFrame) -> DataFrame:
     ).withColumnRenamed("value", "raw_value").withColumnRenamed("value_bytes", "value")
 
 
+def _single_value(text: Column) -> Column:
+    """Whether ``text`` is one JSON value with nothing after it: followed by a 0 in an array, it gives two elements."""
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>")
+    return F.coalesce((F.size(elements) == 2) & (F.get(elements, F.lit(1)) == "0"), F.lit(False))
+
+
 def tag_messages(raw: DataFrame) -> DataFrame:
     """Parse JSON messages with fields timeLong, name, bizID, time and message.
 
@@ -117,7 +123,8 @@ def tag_messages(raw: DataFrame) -> DataFrame:
     status, reason = _status(
         (F.col("value").isNull(), DROPPED, "null_value"),
         (is_json_null_literal(F.col("value")), DROPPED, "null_literal"),
-        (~looks_like_json_object(F.col("value")) | F.col("_corrupt_record").isNotNull(), INVALID, "not_json_object"),
+        (~looks_like_json_object(F.col("value")) | F.col("_corrupt_record").isNotNull() | ~_single_value(F.col("value")),
+         INVALID, "not_json_object"),
         (F.col("timeLong").isNotNull() & F.col("_tl").isNull(), INVALID, "bad_time"),
     )
     return step.select(

@@ -65,5 +65,5 @@ def flag_late(df: DataFrame, order_col: str, time_ms_col: str, window_ms: int,
     start = t - F.pmod(t, F.lit(window_ms).cast("bigint"))
     with_wm = max_before(df, order_col, time_ms_col, watermark_col)
     return (with_wm.withColumn("window_start_ms", start)
-            .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(window_ms))
+            .withColumn("window_end_ms", F.try_add(F.col("window_start_ms"), F.lit(window_ms).cast("bigint")))
             .withColumn("late", F.coalesce((F.col("window_end_ms") - 1) <= F.col(watermark_col), F.lit(False))))

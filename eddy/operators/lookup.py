@@ -1,9 +1,8 @@
 """Broadcast lookups.
 
 A lookup table is first reduced to one row per key (the latest load wins), so
-a join can never multiply probe rows.  It is broadcast only after its size is
-checked against a row limit; above that the join falls back to a shuffle join,
-where adaptive execution still splits a hot probe key.
+a join can never multiply probe rows.  Spark decides by its size in bytes whether
+to broadcast it; a shuffle join splits a hot probe key at run time.
 """
 
 from __future__ import annotations
@@ -11,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 5_000_000
-
-
 def latest_per_key(dim: DataFrame, key: str, order_col: str, value_cols: list[str]) -> DataFrame:
     """One row per non-null ``key``: the values of the row with the largest ``order_col``."""
     latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(order_col)).alias("_latest")
@@ -21,20 +17,12 @@ def latest_per_key(dim: DataFrame, key: str, order_col: str, value_cols: list[st
             .select(key, *[F.col(f"_latest.{c}").alias(c) for c in value_cols]))
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_left(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lookup_left(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Left-join ``facts`` to a one-row-per-key ``dim``; every fact row appears exactly once.
 
-    Null fact keys never match.  ``dim`` is broadcast when it holds at most
-    ``max_broadcast_rows`` rows.
+    Null fact keys never match.  Spark broadcasts ``dim`` if its size in bytes is
+    below ``spark.sql.autoBroadcastJoinThreshold``.
     """
     renamed = dim.withColumnRenamed(dim_key, "_lookup_key")
-    if fits_broadcast(renamed, max_broadcast_rows):
-        renamed = F.broadcast(renamed)
     joined = facts.join(renamed, facts[fact_key] == renamed["_lookup_key"], "left")
     return joined.drop("_lookup_key")

@@ -22,7 +22,8 @@ from eddy.operators.dedup import collapse_copies
 from eddy.operators.topk import top_k_per_group
 from eddy.plans.common import checkpointed, job_folder, stream, sub, table, write_tagged
 from eddy.plans.sql_common import VALID_CLICKS_SQL
-from eddy.streaming.batches import Output, read_latest, run_to_completion
+from eddy.streaming.batches import Output, run_to_completion
+from eddy.streaming.totals import read_totals, totals_output
 
 MINUTE_MS = 60_000
 
@@ -167,7 +168,8 @@ def click_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def event_time_page_views(spark: SparkSession, root: str, size_ms: int = 10_000) -> DataFrame:
     """Valid clicks per user per epoch-aligned window of their own event time, labelled by window end."""
-    c = clicks(spark, root).withColumn("window_end_ms", window_start_ms(F.col("timestampin"), size_ms) + size_ms)
+    # a window whose end does not fit in 64 bits has none
+    c = clicks(spark, root).withColumn("window_end_ms", F.try_add(window_start_ms(F.col("timestampin"), size_ms), F.lit(size_ms).cast("bigint")))
     return c.groupBy("window_end_ms", "user_id").agg(F.count(F.lit(1)).alias("pvcount"))
 
 
@@ -218,29 +220,28 @@ GROUP BY window(arrival_ts, '{size}'), user_id
 
 
 def user_page_views(spark: SparkSession, root: str, upsert: Callable[[DataFrame], None] | None = None,
-                    work_dir: str | None = None, size: str = "10 seconds", watermark: str = "10 minutes",
-                    console_rows: int = 0) -> DataFrame:
-    """Clicks per user per processing-time window, labelled by window end, as two streams.
-
-    One stream parses the click topic and writes the quarantine; the other
-    registers the valid clicks as the stream table ``clicks`` and counts them
-    with SQL in update mode.  Every micro-batch's changed counts are handed to
-    ``upsert`` (for example an idempotent JDBC upsert keyed by
-    ``(pvtime, userId)``) and kept as a changelog, read back as the latest
-    count per key.
+                    work_dir: str | None = None, size: str = "10 seconds", console_rows: int = 20,
+                    source: DataFrame | None = None) -> DataFrame:
+    """Clicks per user per processing-time window, labelled by window end, as a stream.
+
+    ``source`` is any stream of raw clicks, by default the captured topic.  Each
+    micro-batch is parsed once: its invalid lines go to the quarantine, and its
+    valid clicks, registered as the table ``clicks``, are counted with SQL.  New
+    totals of changed windows are printed and handed to ``upsert`` (for example an
+    idempotent JDBC upsert keyed by ``(pvtime, userId)``).
     """
     folder = job_folder(spark, "user_page_views", work_dir)
-    raw = stream(spark, root, "click_log")
-    tagged = tag_clicks(raw)
-    quarantine = tagged.filter(F.col("status") == "invalid").select("record_id", "value", "reason")
-    run_to_completion(quarantine, sub(folder, "quarantine_out"), [Output("quarantine")], sub(folder, "quarantine_ckpt"))
-    valid = valid_rows(tag_clicks(stream(spark, root, "click_log")), CLICK_COLUMNS).withWatermark("arrival_ts", watermark)
-    valid.createOrReplaceTempView("clicks")
-    counts = spark.sql(PAGE_VIEW_QUERY.format(size=size, view="clicks"))
-    out = Output("page_views", action=upsert)
-    run_to_completion(counts, sub(folder, "out"), [out], sub(folder, "checkpoint"), output_mode="update",
-                      console_rows=console_rows)
-    return read_latest(spark, sub(folder, "out"), "page_views", PAGE_VIEW_SCHEMA, ["pvtime", "userId"])
+    out = sub(folder, "out")
+
+    def count(batch: DataFrame) -> DataFrame:
+        valid_rows(batch, CLICK_COLUMNS).createOrReplaceTempView("clicks")
+        return batch.sparkSession.sql(PAGE_VIEW_QUERY.format(size=size, view="clicks"))
+
+    quarantine = Output("quarantine", project=lambda b: b.filter(F.col("status") == "invalid").select("record_id", "value", "reason"))
+    views = totals_output(out, "page_views", count, "pvcount", upsert, console_rows)
+    run_to_completion(tag_clicks(source if source is not None else stream(spark, root, "click_log")), out, [quarantine, views],
+                      sub(folder, "checkpoint"))
+    return read_totals(spark, out, "page_views", PAGE_VIEW_SCHEMA, "pvcount")
 
 
 USER_PAGE_VIEWS_SQL = f"""

@@ -9,9 +9,8 @@ from eddy.operators.dedup import collapse_copies
 from eddy.operators.ingest import MESSAGE_COLUMNS, tag_messages, valid_messages
 from eddy.operators.lateness import flag_late
 from eddy.operators.lookup import latest_per_key, lookup_left
-from eddy.plans.common import checkpointed, job_folder, stream, sub, table, write_tagged
-from eddy.streaming.batches import read_committed
-from eddy.streaming.ordered import run_ordered_windows
+from eddy.plans.common import checkpointed, job_folder, stream, table, write_tagged
+from eddy.streaming.ordered import read_ordered
 from pyspark.sql.types import StructType
 from eddy.plans.sql_common import VALID_MESSAGES_SQL
 
@@ -43,50 +42,32 @@ FROM message_log WHERE value IS NOT NULL GROUP BY value
 
 
 def _late_flagged(spark: SparkSession, root: str, window_ms: int) -> DataFrame:
-    return flag_late(messages(spark, root), "record_id", "time_long", window_ms)
+    return flag_late(messages(spark, root).select("record_id", "name", "time_long"), "record_id", "time_long", window_ms)
 
 
-COUNT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "window_start_ms", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "window_end_ms", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "name", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "cnt", "type": "long", "nullable": True, "metadata": {}}]})
+TIME_SCHEMA = StructType().add("record_id", "long").add("name", "string").add("time_long", "long")
 
 
 def windowed_message_count(spark: SparkSession, root: str, window_ms: int = 2000, work_dir: str | None = None,
-                           console_rows: int = 20) -> DataFrame:
+                           console_rows: int = 20, source: DataFrame | None = None) -> DataFrame:
     """Messages per name per event-time window from the JSON stream, late messages dropped.
 
-    Runs as a checkpointed stream: every micro-batch is parsed (unparsable
-    messages quarantined), flagged with the exact zero-delay watermark rule (a
-    message is late when its window's end minus 1 ms is at or below the
-    largest event time of any earlier valid message, arrival order =
-    ``record_id``; a missing time counts as 0), and its partial counts are
-    committed exactly once.  Null names form one group.  The combined counts
-    are printed and returned.
+    A checkpointed stream parses the messages and keeps sender and time of each valid
+    one exactly once; unparsable messages are quarantined.  A message is late when its
+    window's end minus 1 ms is at or below the largest event time of any valid message
+    with a smaller ``record_id``; a missing time counts as 0.  The rule is applied to
+    all kept messages, so neither the order of files nor a restart changes the counts.
+    Null names form one group.
     """
     folder = job_folder(spark, "windowed_message_count", work_dir)
-    tagged = tag_messages(stream(spark, root, "message_log"))
-    run_ordered_windows(tagged, sub(folder, "out"), sub(folder, "checkpoint"), "record_id", "time_long", window_ms,
-                        MESSAGE_COLUMNS, "raw_value",
-                        lambda rows: rows.groupBy("window_start_ms", "window_end_ms", "name").agg(F.count(F.lit(1)).alias("cnt")),
-                        ["record_id", "name", "time_long", "window_start_ms", "watermark_ms"])
-    parts = read_committed(spark, sub(folder, "out"), "partials", COUNT_SCHEMA)
-    counts = parts.groupBy("window_start_ms", "window_end_ms", "name").agg(F.sum("cnt").alias("cnt"))
+    kept = read_ordered(tag_messages(source if source is not None else stream(spark, root, "message_log")), folder, TIME_SCHEMA)
+    on_time = flag_late(kept, "record_id", "time_long", window_ms).filter(~F.col("late"))
+    counts = on_time.groupBy("window_start_ms", "window_end_ms", "name").agg(F.count(F.lit(1)).alias("cnt"))
     if console_rows:
         counts.show(console_rows, truncate=False)
     return counts
 
 
-def windowed_message_count_live(messages_stream: DataFrame, window_ms: int = 2000, delay: str = "0 seconds") -> DataFrame:
-    """Live form over a stream of valid messages: Spark's watermark (moved between micro-batches) drops late rows."""
-    s = messages_stream.withColumn("event_ts", F.timestamp_millis("time_long")).withWatermark("event_ts", delay)
-    agg = s.groupBy(F.window("event_ts", f"{window_ms} milliseconds").alias("window"), "name").agg(
-        F.count(F.lit(1)).alias("cnt"))
-    return agg.select(F.unix_millis("window.start").alias("window_start_ms"),
-                      F.unix_millis("window.end").alias("window_end_ms"), "name", "cnt")
-
-
 LATE_MESSAGES_BASE_SQL = f"""
 WITH v AS ({VALID_MESSAGES_SQL}),
 w AS (SELECT *, max(time_long) OVER (ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_ms,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,11 +18,12 @@ from eddy.operators import sketches
 from eddy.operators.ingest import READING_COLUMNS, tag_readings, valid_readings, valid_rows
 from eddy.operators.lateness import flag_late
 from eddy.operators.sequences import consecutive_gaps
-from eddy.plans.common import job_folder, stream, sub, table, write_tagged
+from eddy.plans.common import checkpointed, job_folder, stream, sub, table, write_tagged
 from eddy.plans.sql_common import VALID_READINGS_SQL
 from eddy.sinks.files import delimited_line, write_lines
-from eddy.streaming.batches import Output, read_committed, read_latest, run_to_completion
-from eddy.streaming.ordered import run_ordered_windows
+from eddy.session import new_work_dir
+from eddy.streaming.batches import Output, read_latest, run_to_completion
+from eddy.streaming.ordered import read_ordered
 
 GIB = 1 << 30
 MARCH_4_2024_MS = 1_709_510_400_000  # 2024-03-04 00:00 UTC, the reference time of the trend level
@@ -54,6 +55,11 @@ WHERE prev IS NOT NULL AND ts_ms - prev > 60000
 """
 
 
+def exact_mean(column: str) -> Column:
+    """Mean of whole numbers as a double: their exact sum divided by their number."""
+    return F.sum(F.col(column).cast("decimal(38,0)")).cast("double") / F.count(column)
+
+
 def _hourly(df: DataFrame) -> DataFrame:
     return df.withColumn("hour_start_ms", hour_start_ms(F.col("ts_ms")))
 
@@ -62,7 +68,7 @@ def host_hourly_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per host and event hour: readings, min, max and mean free bytes."""
     return _hourly(readings(spark, root)).groupBy("host", "hour_start_ms").agg(
         F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_free"), F.max("value").alias("max_free"),
-        F.avg(F.col("value").cast("decimal(38,0)")).cast("double").alias("mean_free"))
+        exact_mean("value").alias("mean_free"))
 
 
 HOST_HOURLY_STATS_SQL = f"""
@@ -131,7 +137,7 @@ def low_memory_windows(spark: SparkSession, root: str, size_ms: int = 60_000, be
     """Host-minutes whose mean free bytes are below ``below``."""
     r = readings(spark, root).withColumn("window_start_ms", window_start_ms(F.col("ts_ms"), size_ms))
     g = r.groupBy("host", "window_start_ms").agg(F.count(F.lit(1)).alias("readings"),
-                                                 F.avg(F.col("value").cast("decimal(38,0)")).cast("double").alias("mean_free"))
+                                                 exact_mean("value").alias("mean_free"))
     return g.filter(F.col("mean_free") < below)
 
 
@@ -168,47 +174,32 @@ def host_memory_forecast(spark: SparkSession, root: str, horizon_ms: int = HOUR_
 # Exact 2-second event-time means with late readings dropped ------------------------------------------
 
 def _late_flagged(spark: SparkSession, root: str, window_ms: int) -> DataFrame:
-    return flag_late(readings(spark, root), "record_id", "ts_ms", window_ms)
-
-
-PARTIAL_MEAN_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "window_start_ms", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "window_end_ms", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "host", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "sum_value", "type": "decimal(38,0)", "nullable": True, "metadata": {}},
-    {"name": "readings", "type": "long", "nullable": True, "metadata": {}}]})
+    return flag_late(readings(spark, root).select("record_id", "ts_ms", "host", "value"), "record_id", "ts_ms", window_ms)
 
 
-def _partial_sums(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("window_start_ms", "window_end_ms", "host").agg(
-        F.sum(F.col("value").cast("decimal(38,0)")).alias("sum_value"), F.count(F.lit(1)).alias("readings"))
+VALUE_SCHEMA = StructType().add("record_id", "long").add("ts_ms", "long").add("host", "string").add("value", "long")
 
 
-def windowed_host_mean(spark: SparkSession, root: str, window_ms: int = 2000, work_dir: str | None = None) -> DataFrame:
+def windowed_host_mean(spark: SparkSession, root: str, window_ms: int = 2000, work_dir: str | None = None,
+                       source: DataFrame | None = None) -> DataFrame:
     """Integer mean free bytes per host per event-time window from the readings stream, late readings dropped.
 
-    Runs as a checkpointed stream: every micro-batch is parsed (comma-free
-    lines dropped, malformed ones quarantined), flagged with the exact
-    zero-delay watermark rule (a reading is late when its window's end minus
-    1 ms is at or below the largest event time of any earlier valid reading,
-    arrival order = ``record_id``), and its partial sums and counts are
-    committed exactly once.  The means (exact sum divided by count, truncated
-    toward zero) are written as text lines ``start,end,host,mean`` and read back.
+    A checkpointed stream parses the readings and keeps each valid one exactly once;
+    malformed lines are quarantined.  A reading is late when its window's end minus
+    1 ms is at or below the largest event time of any valid reading with a smaller
+    ``record_id``.  This rule is applied to all kept readings, so neither the order
+    of files nor a restart changes the means.  Means are exact sums divided by
+    counts, truncated toward zero.  Each run writes them as text lines
+    ``start,end,host,mean`` to a new folder.
     """
     folder = job_folder(spark, "windowed_host_mean", work_dir)
-    tagged = tag_readings(stream(spark, root, "host_readings"))
-    run_ordered_windows(tagged, sub(folder, "out"), sub(folder, "checkpoint"), "record_id", "ts_ms", window_ms,
-                        READING_COLUMNS, "raw_value", _partial_sums,
-                        ["record_id", "ts_ms", "host", "value", "window_start_ms", "watermark_ms"])
-    parts = read_committed(spark, sub(folder, "out"), "partials", PARTIAL_MEAN_SCHEMA)
-    means = parts.groupBy("window_start_ms", "window_end_ms", "host").agg(
-        F.sum("sum_value").alias("_s"), F.sum("readings").alias("_n"))
-    means = means.select("window_start_ms", "window_end_ms", "host", F.expr("CAST(_s div _n AS BIGINT)").alias("mean"))
-    path = sub(folder, "means")
-    write_lines(means, delimited_line(["window_start_ms", "window_end_ms", "host", "mean"], ","), path)
-    p = F.split(F.col("value"), ",", -1)
-    return spark.read.text(path).select(p[0].cast("bigint").alias("window_start_ms"), p[1].cast("bigint").alias("window_end_ms"),
-                                        p[2].alias("host"), p[3].cast("bigint").alias("mean"))
+    kept = read_ordered(tag_readings(source if source is not None else stream(spark, root, "host_readings")), folder, VALUE_SCHEMA)
+    on_time = flag_late(kept, "record_id", "ts_ms", window_ms).filter(~F.col("late"))
+    means = checkpointed(on_time.groupBy("window_start_ms", "window_end_ms", "host").agg(
+        F.sum(F.col("value").cast("decimal(38,0)")).alias("_s"), F.count(F.lit(1)).alias("_n"))
+        .select("window_start_ms", "window_end_ms", "host", F.expr("CAST(_s div _n AS BIGINT)").alias("mean")))
+    write_lines(means, delimited_line(["window_start_ms", "window_end_ms", "host", "mean"], ","), new_work_dir(spark, "host-means"))
+    return means
 
 
 LATE_READINGS_BASE_SQL = f"""
@@ -236,16 +227,6 @@ SELECT record_id, ts_ms, host, value, window_start_ms, watermark_ms FROM ({LATE_
 """
 
 
-def windowed_host_mean_live(readings_stream: DataFrame, window_ms: int = 2000, delay: str = "0 seconds") -> DataFrame:
-    """Live form over a stream of valid readings: Spark's watermark (moved between micro-batches) drops late rows."""
-    ts = F.timestamp_millis(F.col("ts_ms"))
-    s = readings_stream.withColumn("event_ts", ts).withWatermark("event_ts", delay)
-    agg = s.groupBy(F.window("event_ts", f"{window_ms} milliseconds").alias("window"), "host").agg(
-        F.sum(F.col("value").cast("decimal(38,0)")).alias("_s"), F.count(F.lit(1)).alias("_n"))
-    return agg.select(F.unix_millis("window.start").alias("window_start_ms"), F.unix_millis("window.end").alias("window_end_ms"),
-                      "host", F.expr("CAST(_s div _n AS BIGINT)").alias("mean"))
-
-
 # Latest reading per host, kept current by a stream ------------------------------------------------------
 
 LAST_READING_SCHEMA = StructType.fromJson({"type": "struct", "fields": [

@@ -35,9 +35,11 @@ LIMIT {k}
 def top_groups(spark: SparkSession, root: str, k: int = 3, view: str = "score") -> DataFrame:
     """The ``k`` players with the most valid season lines, by a SQL query over the parsed lines as a named table.
 
+    Invalid lines are quarantined by the ingest.
+
     The sort is planned as a per-task top-k; ties are broken by player name.
     """
-    season_stats(spark, root).createOrReplaceTempView(view)
+    season_ingest(spark, root).createOrReplaceTempView(view)
     return spark.sql(TOP_GROUPS_QUERY.format(k=k).replace("FROM score", f"FROM {view}"))
 
 

@@ -20,8 +20,9 @@ from eddy.plans.common import checkpointed, job_folder, stream, sub, table
 from eddy.plans.sql_common import WORDS_SQL, java_split_sql
 from eddy.sinks.files import delimited_line, write_lines, write_lines_counted
 from eddy.sinks.lists import push_to_lists
-from eddy.streaming.batches import Output, read_committed, read_latest, run_to_completion
-from eddy.streaming.stateful import running_counts_per_row
+from eddy.streaming.batches import Output, read_committed, run_to_completion
+from eddy.streaming.stateful import counts_with_carry, expand_counts
+from eddy.streaming.totals import read_totals, totals_output
 
 WHITESPACE_SQL = "[ \\t\\n\\x0B\\f\\r]"
 SPACE_TOKENS_SQL = f"SELECT unnest({java_split_sql('line', ' ', ' ')}) AS word FROM text_lines"
@@ -161,14 +162,14 @@ RUNNING_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": "cnt", "type": "long", "nullable": True, "metadata": {}}]})
 
 
-def running_word_count(spark: SparkSession, root: str, work_dir: str | None = None,
-                       console_rows: int = 0) -> DataFrame:
+def running_word_count(spark: SparkSession, root: str, work_dir: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Every comma-separated token with its running count (1, 2, ...), totals kept across restarts."""
     folder = job_folder(spark, "running_word_count", work_dir)
-    tokens = explode_commas(stream(spark, root, "text_lines"), "line")
-    run_to_completion(running_counts_per_row(tokens), sub(folder, "out"), [Output("rows")],
-                      sub(folder, "checkpoint"), console_rows=console_rows)
-    return read_committed(spark, sub(folder, "out"), "rows", RUNNING_SCHEMA)
+    out = sub(folder, "out")
+    tokens = explode_commas(source if source is not None else stream(spark, root, "text_lines"), "line")
+    run_to_completion(tokens, out, [Output("rows", project=expand_counts), Output("counts", project=lambda b: b.select("word", "new"))],
+                      sub(folder, "checkpoint"), prepare=counts_with_carry(out))
+    return read_committed(spark, out, "rows", RUNNING_SCHEMA)
 
 
 RUNNING_WORD_COUNT_SQL = f"""
@@ -177,14 +178,13 @@ FROM (SELECT unnest({java_split_sql('line', ',', ',')}) AS word FROM text_lines)
 """
 
 
-def running_word_totals(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Final running total per comma-separated token, from an update-mode streaming count."""
+def running_word_totals(spark: SparkSession, root: str, work_dir: str | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Final running total per comma-separated token of a stream of lines."""
     folder = job_folder(spark, "running_word_totals", work_dir)
-    tokens = explode_commas(stream(spark, root, "text_lines"), "line")
-    totals = count_by(tokens, ["word"])
-    run_to_completion(totals, sub(folder, "out"), [Output("totals")], sub(folder, "checkpoint"),
-                      output_mode="update")
-    return read_latest(spark, sub(folder, "out"), "totals", RUNNING_SCHEMA, ["word"])
+    out = sub(folder, "out")
+    tokens = explode_commas(source if source is not None else stream(spark, root, "text_lines"), "line")
+    run_to_completion(tokens, out, [totals_output(out, "totals", lambda b: count_by(b, ["word"]), "cnt")], sub(folder, "checkpoint"))
+    return read_totals(spark, out, "totals", RUNNING_SCHEMA, "cnt")
 
 
 RUNNING_WORD_TOTALS_SQL = f"""
@@ -199,25 +199,21 @@ WINDOW_COUNT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": "cnt", "type": "long", "nullable": True, "metadata": {}}]})
 
 
-def _windowed_word_stream(spark, root, job, tokens_of, size_ms, slide_ms, work_dir, watermark, console_rows):
+def _windowed_word_stream(spark, root, job, tokens_of, size_ms, slide_ms, work_dir, console_rows, source):
     folder = job_folder(spark, job, work_dir)
-    lines = stream(spark, root, "text_lines").withWatermark("arrival_ts", watermark)
-    tokens = tokens_of(lines)
-    counts = windowed_counts(tokens, F.col("arrival_ts"), size_ms, ["word"], slide_ms)
-    run_to_completion(counts, sub(folder, "out"), [Output("counts")], sub(folder, "checkpoint"),
-                      output_mode="update", console_rows=console_rows)
-    return read_latest(spark, sub(folder, "out"), "counts", WINDOW_COUNT_SCHEMA, ["window_start_ms", "word"])
+    out = sub(folder, "out")
+    tokens = tokens_of(source if source is not None else stream(spark, root, "text_lines"))
+    counts = totals_output(out, "counts", lambda b: windowed_counts(b, F.col("arrival_ts"), size_ms, ["word"], slide_ms), "cnt",
+                           console_rows=console_rows)
+    run_to_completion(tokens, out, [counts], sub(folder, "checkpoint"))
+    return read_totals(spark, out, "counts", WINDOW_COUNT_SCHEMA, "cnt")
 
 
 def tumbling_word_count(spark: SparkSession, root: str, size_ms: int = 5000, work_dir: str | None = None,
-                        watermark: str = "10 minutes", console_rows: int = 0) -> DataFrame:
-    """Words per epoch-aligned arrival-time window of ``size_ms``, as a stream.
-
-    The watermark on arrival time only bounds the state kept for open windows;
-    arrival time does not go backwards in a live stream.
-    """
+                        console_rows: int = 0, source: DataFrame | None = None) -> DataFrame:
+    """Words per epoch-aligned arrival-time window of ``size_ms``, from a stream of lines."""
     return _windowed_word_stream(spark, root, "tumbling_word_count",
-                                 lambda df: words(df, ["arrival_ts"]), size_ms, None, work_dir, watermark, console_rows)
+                                 lambda df: words(df, ["arrival_ts"]), size_ms, None, work_dir, console_rows, source)
 
 
 TUMBLING_WORD_COUNT_SQL = """
@@ -229,12 +225,11 @@ GROUP BY ws, word
 
 
 def sliding_word_count(spark: SparkSession, root: str, size_ms: int = 2000, slide_ms: int = 1000,
-                       work_dir: str | None = None, watermark: str = "10 minutes",
-                       console_rows: int = 0) -> DataFrame:
+                       work_dir: str | None = None, console_rows: int = 0, source: DataFrame | None = None) -> DataFrame:
     """Whitespace tokens per arrival-time window of ``size_ms`` starting every ``slide_ms``, as a stream."""
     return _windowed_word_stream(spark, root, "sliding_word_count",
                                  lambda df: explode_whitespace(df, "line", "word", ["arrival_ts"]),
-                                 size_ms, slide_ms, work_dir, watermark, console_rows)
+                                 size_ms, slide_ms, work_dir, console_rows, source)
 
 
 SLIDING_WORD_COUNT_SQL = f"""

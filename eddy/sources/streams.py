@@ -11,20 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` under ``root``.
+    """Stream all Parquet files of table ``name`` under ``root``.
 
-    A single Parquet file cannot be streamed by path, so the folder is read
-    with a file-name filter; new files of the table are picked up as they land.
+    The table may be a folder of part files, of which new ones are picked up as
+    they land, or one file.  Spark streams folders only, so a single file is
+    reached through its folder with a filter on the file's name.
     """
-    schema = spark.read.parquet(f"{root}/{name}.parquet").schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "false"))
+    path = f"{root}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").option("recursiveFileLookup", "false").parquet(root)
 
 
 def read_topic_stream(spark: SparkSession, servers: str, topic: str,

@@ -1,66 +1,25 @@
-"""Exact zero-delay lateness on an ordered stream, across micro-batches.
+"""Streams whose results depend on the order of rows in the log, not on that of their arrival here.
 
-Spark's watermark advances only between micro-batches, so rows inside one
-batch never see each other's event times.  Here every micro-batch is flagged
-with the per-record rule instead: the watermark before a row is the largest
-event time of earlier rows, computed inside the batch with the bucketed
-running maximum and combined with a carry, the largest event time of all
-batches committed before it.  Each batch commits its rows' flags, its
-partial window aggregates and its own maximum together, exactly once, so a
-restart from the checkpoint neither loses nor repeats window results.
-
-The input must arrive in order: every micro-batch's order keys must be larger
-than those of the batches before it (one ordered log, read in order).
-Window results are additive partials (for example sum and count), combined
-when read.
+Files of a captured log can be read in any order and fall into any micro-batches.
+So each batch only keeps its valid rows, exactly once, and a rule about order is
+applied to all kept rows by their position in the log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eddy.operators.lateness import flag_late
 from eddy.streaming.batches import Output, read_committed, run_to_completion
 
-MARKS_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "batch_max", "type": "long", "nullable": True, "metadata": {}}]})
-
-
-def flag_with_carry(root: str, order_col: str, time_col: str, window_ms: int,
-                    valid_columns: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """A batch preparation step for a tagged ingest batch.
-
-    Valid rows get ``window_start_ms``, ``window_end_ms``, ``watermark_ms`` and
-    ``late``; invalid rows pass through for the quarantine; dropped rows go.
-    """
-    def prepare(batch: DataFrame) -> DataFrame:
-        carry = read_committed(batch.sparkSession, root, "marks", MARKS_SCHEMA).agg(F.max("batch_max")).first()[0]
-        valid = batch.filter(F.col("status") == "valid").select("status", *valid_columns)
-        flagged = flag_late(valid, order_col, time_col, window_ms)
-        if carry is not None:
-            wm = F.greatest(F.col("watermark_ms"), F.lit(carry).cast("bigint"))
-            flagged = (flagged.withColumn("watermark_ms", wm)
-                       .withColumn("late", F.coalesce((F.col("window_end_ms") - 1) <= F.col("watermark_ms"), F.lit(False))))
-        invalid = batch.filter(F.col("status") == "invalid").drop(*[c for c in valid_columns if c != order_col])
-        return flagged.unionByName(invalid, allowMissingColumns=True)
-    return prepare
-
 
-def run_ordered_windows(tagged_stream: DataFrame, root: str, checkpoint: str, order_col: str, time_col: str,
-                        window_ms: int, valid_columns: list[str], raw_column: str,
-                        partials: Callable[[DataFrame], DataFrame], late_columns: list[str]) -> None:
-    """Run a tagged ingest stream to completion, committing per batch exactly once:
-    partial aggregates of on-time rows, late rows, quarantined rows and the batch's largest event time."""
-    valid = F.col("status") == "valid"
-    outputs = [
-        Output("partials", project=lambda b: partials(b.filter(valid & ~F.col("late")))),
-        Output("late", project=lambda b: b.filter(valid & F.col("late")).select(*late_columns)),
-        Output("quarantine", project=lambda b: b.filter(~valid).select(order_col, raw_column, "reason")),
-        Output("marks", project=lambda b: b.filter(valid).agg(F.max(time_col).alias("batch_max"))),
-    ]
-    run_to_completion(tagged_stream, root, outputs, checkpoint,
-                      prepare=flag_with_carry(root, order_col, time_col, window_ms, valid_columns))
+def read_ordered(tagged_stream: DataFrame, folder: str, schema: StructType) -> DataFrame:
+    """Run a tagged ingest stream to completion; all valid rows kept under ``folder`` so far, with the columns of ``schema``."""
+    root = os.path.join(folder, "out")
+    outputs = [Output("valid", project=lambda b: b.filter(F.col("status") == "valid").select(*schema.names)),
+               Output("quarantine", project=lambda b: b.filter(F.col("status") == "invalid").select("record_id", "raw_value", "reason"))]
+    run_to_completion(tagged_stream, root, outputs, os.path.join(folder, "checkpoint"))
+    return read_committed(tagged_stream.sparkSession, root, "valid", schema)

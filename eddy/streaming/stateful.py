@@ -1,58 +1,39 @@
-"""Stateful stream operators beyond Spark's built-in aggregates.
-
-``running_counts_per_row`` emits, for every occurrence of a key, the number of
-occurrences of that key so far (1, 2, 3, ...), which an update-mode
-aggregate cannot do (it emits only the last total of each micro-batch).  The
-per-key state is one 64-bit total in Spark's state store, so it survives
-restarts from the checkpoint.  Only the key column is shipped to Python, in
-Arrow batches, and the handler never holds a key's rows: it counts each batch
-and emits the matching range of totals.
+"""Running counts: every occurrence of a key with the number of occurrences so far.
+
+Counts are summed with a partial aggregate, then each key's range of new counts is
+cut into chunks that are spread over tasks before they are expanded, so even a key
+holding a third of all rows is emitted in parallel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from eddy.workers import ship_with_functions
-
-ship_with_functions(__name__)
-
 
-def _emit_running(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    total = int(state.get[0]) if state.exists else 0
-    for pdf in batches:
-        m = len(pdf)
-        if m:
-            yield pd.DataFrame({"word": [key[0]] * m, "cnt": np.arange(total + 1, total + m + 1, dtype="int64")})
-            total += m
-    state.update((total,))
+from eddy.streaming.batches import read_committed
 
 
-def running_counts_per_row(tokens: DataFrame, key: str = "word") -> DataFrame:
-    """Stream of ``(word, cnt)``: one row per occurrence with the running count of its key."""
-    return (tokens.select(F.col(key).alias("word")).groupBy("word")
-            .applyInPandasWithState(_emit_running, "word string, cnt long", "total long", "append",
-                                    GroupStateTimeout.NoTimeout))
+def expand_counts(counts: DataFrame, chunk: int = 1 << 20) -> DataFrame:
+    """``(word, cnt)`` with ``cnt`` from ``before + 1`` to ``before + new`` for every row of ``(word, before, new)``."""
+    first = F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(new - 1) div {chunk}"))).alias("part")
+    spread = counts.select("word", "before", "new", first).repartition("word", "part")
+    low = F.col("before") + F.col("part") * chunk + 1
+    high = F.col("before") + F.least((F.col("part") + 1) * chunk, F.col("new"))
+    return spread.select("word", F.explode(F.sequence(low, high)).alias("cnt"))
 
 
 def running_counts_batch(tokens: DataFrame, key: str = "word", chunk: int = 1 << 20) -> DataFrame:
-    """Batch form: the same multiset of ``(word, cnt)`` rows, ``cnt`` = 1..k for a key seen k times.
-
-    Counts are summed with a partial aggregate, then each key's range 1..k is
-    cut into chunks of ``chunk`` values that are spread over tasks before being
-    expanded, so even a key holding a third of all rows is emitted in parallel.
-    """
-    counts = tokens.groupBy(F.col(key).alias("word")).agg(F.count(F.lit(1)).alias("_k"))
-    size = F.lit(chunk).cast("bigint")
-    last_chunk = F.expr(f"(_k - 1) div {chunk}")
-    chunks = counts.select("word", "_k", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_c"))
-    spread = chunks.repartition("word", "_c")
-    lo = F.col("_c") * size + 1
-    hi = F.least((F.col("_c") + 1) * size, F.col("_k"))
-    return spread.select("word", F.explode(F.sequence(lo, hi)).alias("cnt"))
+    """``(word, cnt)`` with ``cnt`` = 1..k for a key seen k times."""
+    counts = tokens.groupBy(F.col(key).alias("word")).agg(F.count(F.lit(1)).alias("new"))
+    return expand_counts(counts.withColumn("before", F.lit(0).cast("bigint")), chunk)
+
+
+def counts_with_carry(root: str, name: str = "counts") -> Callable[[DataFrame], DataFrame]:
+    """A batch preparation step: tokens of one micro-batch to ``(word, before, new)``, where ``before`` counts earlier batches."""
+    def prepare(batch: DataFrame) -> DataFrame:
+        new = batch.groupBy("word").agg(F.count(F.lit(1)).alias("new"))
+        earlier = read_committed(batch.sparkSession, root, name, new.schema).groupBy("word").agg(F.sum("new").alias("before"))
+        return new.join(earlier, "word", "left").select("word", F.coalesce("before", F.lit(0)).cast("bigint").alias("before"), "new")
+    return prepare

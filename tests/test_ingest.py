@@ -85,3 +85,9 @@ def test_season_lines(spark):
     assert [r["status"] for r in rows] == [VALID, INVALID, VALID, INVALID, INVALID, INVALID, VALID, INVALID]
     assert rows[2]["season"] == "﻿13-14"
     assert (rows[6]["time"], rows[6]["assists"], rows[6]["steals"], rows[6]["blocks"]) == (35.5, 0.5, 10.0, 3.0)
+
+
+def test_messages_must_be_one_json_object(spark):
+    values = ['{"name":"a"}{"name":"b"}', '{"name":"a"},{"name":"b"}', '{"name":"a"} }', '{"name":"a"}', ' {"name": "b", "bizID": null} ']
+    rows = spark.createDataFrame([(i, None, v) for i, v in enumerate(values)], "record_id bigint, arrival_ts timestamp, value string")
+    assert [r["status"] for r in tag_messages(rows).orderBy("record_id").collect()] == ["invalid"] * 3 + ["valid"] * 2

@@ -12,13 +12,6 @@ def test_lookup_keeps_one_row_per_probe_and_latest_load_wins(spark):
     assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
 
 
-def test_lookup_falls_back_to_a_shuffle_join_above_the_row_limit(spark):
-    dim = spark.createDataFrame([("x", 1), ("y", 2)], "name string, age int")
-    facts = spark.createDataFrame([(1, "x")], "id int, name string")
-    out = lookup_left(facts, dim, "name", "name", max_broadcast_rows=1)
-    assert out.count() == 1
-
-
 def test_routes_pick_and_union(spark):
     df = with_routes(spark.createDataFrame([(-3,), (0,), (1,), (2,)], "n bigint"))
     assert sorted(r["n"] for r in pick_route(df, "even").collect()) == [0, 2]

@@ -1,40 +1,45 @@
-import os
-import time
+"""Stream jobs give the same rows for one file and for several, in any order, and after a restart."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from eddy.operators.ingest import READING_COLUMNS, tag_readings
-from eddy.plans.readings import PARTIAL_MEAN_SCHEMA, _partial_sums
-from eddy.streaming.batches import read_committed
-from eddy.streaming.ordered import run_ordered_windows
+from eddy.plans import clicks, messages, readings, text
 
-RAW = "record_id bigint, arrival_ts timestamp, value string"
+JOBS = {
+    "host_readings": (readings.windowed_host_mean,),
+    "message_log": (messages.windowed_message_count,),
+    "click_log": (clicks.user_page_views,),
+    "text_lines": (text.tumbling_word_count, text.running_word_totals),
+}
 
 
-def test_lateness_carries_across_micro_batches_and_restarts(spark, tmp_path):
-    src = tmp_path / "readings"
-    src.mkdir()
-    batches = [[1000, 1500], [2000], [1600], [1700], [6000]]
-    work = str(tmp_path / "work")
+@pytest.mark.parametrize("table", list(JOBS))
+def test_results_do_not_depend_on_files_or_their_order(spark, data_dir, tmp_path, table):
+    whole = f"{data_dir}/sf0.001"
+    rows = spark.read.parquet(f"{whole}/{table}.parquet")
+    key = "arrival_ts" if table == "text_lines" else "record_id"
+    parts = rows.repartitionByRange(3, key).withColumn("part", F.spark_partition_id()).cache()
+    for part in (2, 0, 1):
+        parts.filter(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+    for job in JOBS[table]:
+        files = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / f"{table}.parquet"))
+        expected = sorted(map(str, job(spark, whole).collect()))
+        assert expected
+        assert sorted(map(str, job(spark, str(tmp_path)).collect())) == expected
+        assert sorted(map(str, job(spark, "", work_dir=str(tmp_path / job.__name__), source=files).collect())) == expected
+
+
+def test_windowed_means_survive_a_restart_and_odd_hosts(spark, tmp_path):
+    source, work = str(tmp_path / "readings"), str(tmp_path / "work")
+    schema = "record_id bigint, arrival_ts timestamp, value string"
 
     def run():
-        raw = spark.readStream.schema(RAW).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(str(src))
-        run_ordered_windows(tag_readings(raw), os.path.join(work, "out"), os.path.join(work, "checkpoint"),
-                            "record_id", "ts_ms", 2000, READING_COLUMNS, "raw_value", _partial_sums,
-                            ["record_id", "ts_ms", "window_start_ms", "watermark_ms"])
-
-    rid = 0
-    for i, times in enumerate(batches):
-        rows = []
-        for t in times:
-            rid += 1
-            rows.append((rid, None, f"{t},k,1"))
-        df = spark.createDataFrame(rows, "record_id bigint, arrival_ts string, value string")
-        df.withColumn("arrival_ts", F.to_timestamp("arrival_ts")).coalesce(1).write.parquet(str(src / f"b{i}"))
-        time.sleep(0.05)
-        if i == 2:
-            run()  # a restart in the middle: the next run resumes from the checkpoint
-    run()
-    parts = read_committed(spark, os.path.join(work, "out"), "partials", PARTIAL_MEAN_SCHEMA)
-    counts = parts.groupBy("window_start_ms").agg(F.sum("readings").alias("n")).orderBy("window_start_ms").collect()
-    assert [(r[0], r[1]) for r in counts] == [(0, 2), (2000, 1), (6000, 1)]
+        return sorted(map(tuple, readings.windowed_host_mean(
+            spark, "", work_dir=work, source=spark.readStream.schema(schema).parquet(source)).collect()))
+
+    spark.createDataFrame([(1, None, "1000,a\nb,1"), (2, None, "1500,a\nb,2"), (3, None, "2000,k,5"), (4, None, "1700,k,9")], schema).write.parquet(source)
+    first = run()
+    assert first == [(0, 2000, "a\nb", 1), (2000, 4000, "k", 5)]
+    assert run() == first
+    spark.createDataFrame([(5, None, "6000,k,7")], schema).write.mode("append").parquet(source)
+    assert run() == [*first, (6000, 8000, "k", 7)]

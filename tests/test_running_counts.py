@@ -1,10 +1,7 @@
 import collections
-import os
 
-from eddy.operators.tokenize import explode_commas
-from eddy.streaming.batches import Output, read_committed, run_to_completion
-from eddy.streaming.stateful import running_counts_batch, running_counts_per_row
-from eddy.plans.text import RUNNING_SCHEMA
+from eddy.plans.text import running_word_count
+from eddy.streaming.stateful import running_counts_batch
 
 
 def test_batch_running_counts_match_brute_force_with_small_chunks(spark):
@@ -19,20 +16,15 @@ def test_batch_running_counts_match_brute_force_with_small_chunks(spark):
     assert got == sorted(expected)
 
 
-def test_per_row_running_counts_survive_a_restart(spark, tmp_path):
-    src = tmp_path / "lines"
-    src.mkdir()
-    schema = "line string"
-    spark.createDataFrame([("a,a,b",)], schema).write.parquet(str(src / "part1"))
-    work = str(tmp_path / "work")
+def test_running_counts_survive_a_restart(spark, tmp_path):
+    source = tmp_path / "lines"
+    source.mkdir()
 
     def run():
-        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(src))
-        tokens = explode_commas(stream, "line")
-        run_to_completion(running_counts_per_row(tokens), os.path.join(work, "out"), [Output("rows")],
-                          os.path.join(work, "checkpoint"))
-    run()
-    spark.createDataFrame([("a",)], schema).write.parquet(str(src / "part2"))
+        lines = spark.readStream.schema("line string").option("recursiveFileLookup", "true").parquet(str(source))
+        return running_word_count(spark, "", work_dir=str(tmp_path / "work"), source=lines)
+
+    spark.createDataFrame([("a,a,b",)], "line string").write.parquet(str(source / "part1"))
     run()
-    rows = sorted((r["word"], r["cnt"]) for r in read_committed(spark, os.path.join(work, "out"), "rows", RUNNING_SCHEMA).collect())
-    assert rows == [("a", 1), ("a", 2), ("a", 3), ("b", 1)]
+    spark.createDataFrame([("a",)], "line string").write.parquet(str(source / "part2"))
+    assert sorted(map(tuple, run().collect())) == [("a", 1), ("a", 2), ("a", 3), ("b", 1)]
