@@ -49,7 +49,7 @@ def compact_windows(hashes: np.ndarray, begin: np.ndarray, least: int) -> tuple[
     n = len(hashes)
     if n < least:
         return (np.zeros(0, np.int64),) * 3
-    # a place in the last bits makes values differ, so that each minimum is one occurrence
+    # the last bits hold the place of the minimum
     lowest = (hashes >> np.uint64(25) << np.uint64(25)) | np.arange(n, dtype=np.uint64)
     span = 1
     while 2 * span <= least:
@@ -62,7 +62,9 @@ def compact_windows(hashes: np.ndarray, begin: np.ndarray, least: int) -> tuple[
     inside = starts + least <= begin[text]
     starts, text = starts[inside], text[inside]
     values = lowest[starts]
-    first = np.flatnonzero(np.append(True, (values[1:] != values[:-1]) | (text[1:] != text[:-1]))) if len(starts) else starts
+    # windows of equal minima in a row are one, however often the shingle occurs there
+    hashed = values >> np.uint64(25)
+    first = np.flatnonzero(np.append(True, (hashed[1:] != hashed[:-1]) | (text[1:] != text[:-1]))) if len(starts) else starts
     last = np.append(first[1:], len(starts)) - 1
     return (values[first] & np.uint64((1 << 25) - 1)).astype(np.int64), starts[first], starts[last] + least - 1
 
