@@ -27,10 +27,10 @@ from eddy.llm.batches import chunks, ragged
 
 #: How texts are cut before merging; matches never span two pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Spark's fold takes time with the square of a piece's length; longer pieces are merged with a heap.
-LONG_PIECE = 64
+#: Spark's fold takes time with the square of a piece's length, so pieces of more bytes are merged in Python.
+LONG_PIECE = 6
 _BUCKETS = 1 << 16
-_TEXT_BYTES = 16 << 20
+_TEXT_BYTES = 8 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -75,8 +75,20 @@ aggregate(
 
 
 def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same merges for one long piece, in time near its length: a heap of pairs over linked parts."""
+    """The same merges for one long piece, in time near its length where it matters: a heap of pairs over linked parts."""
     parts: list[bytes | None] = [piece[i:i + 1] for i in range(len(piece))]
+    if len(piece) < 64:
+        none = len(ranks) + 256
+        found = [ranks.get(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+        while found and (best := min(found)) < none:
+            i = found.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del found[i]
+            if i:
+                found[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
+            if i < len(found):
+                found[i] = ranks.get(parts[i] + parts[i + 1], none)
+        return [ranks[p] for p in parts]
     left, right = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
     heap = [(ranks[pair], i, pair) for i in range(len(parts) - 1) if (pair := piece[i:i + 2]) in ranks]
     heapq.heapify(heap)

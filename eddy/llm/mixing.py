@@ -3,8 +3,8 @@
 Documents belong to domains softly: a classifier, fitted on labelled documents,
 gives each a probability for every domain.  The expected tokens of a domain are
 the sum over documents of rate, tokens and probability.  Starting from one copy of
-every document, projected gradient steps move the rates, never below zero, until
-these sums match the targets in the least-squares sense.
+every document, projected gradient steps move the rates, never below zero or above
+a limit on repeats, until these sums match the targets in the least-squares sense.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ FEATURES = 1 << 18
 #: The classifier is fitted on at most so many labelled documents, chosen by a hash of their ids.
 MAX_LABELLED = 8192
 MAX_STEPS = 60
+#: No document counts more often than this, so a scarce domain may stay below its target.
+MAX_RATE = 4.0
 TOLERANCE = 1e-4
 
 
@@ -90,7 +92,7 @@ def _rates(posterior: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
     """The rates after these steps: each moves a document by its expected share of the domains' changes."""
     rates = np.ones(len(posterior))
     for step in steps:
-        rates = np.maximum(0, rates - posterior @ step)
+        rates = np.clip(rates - posterior @ step, 0, MAX_RATE)
     return rates
 
 

@@ -165,8 +165,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def cut_passages(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the words of repeated passages, in the same columns.
 
-    A document of which no word is left is dropped.  Other documents, and those with
-    a null id or text, stay as they are.
+    A document of which no word is left is dropped.  Documents without such passages,
+    and those with a null id or text, stay as they are.
     """
     spans = repeated.groupBy(F.col(id_col).alias("_cut_id")).agg(F.flatten(F.collect_list("passages")).alias("_spans"))
     joined = docs.join(spans, F.col(id_col) == F.col("_cut_id"), "left").drop("_cut_id")
@@ -178,6 +178,9 @@ def cut_passages(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", t
         for batch in batches:
             texts = []
             for text, spans in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if spans is None:
+                    texts.append(text)
+                    continue
                 ends = [m.end() for m in word.finditer(text)]
                 begins = [re.match(r"[\x20\x09-\x0D]*", text).end(), *ends[:-1]]
                 gone = np.zeros(len(ends), bool)
@@ -187,7 +190,7 @@ def cut_passages(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(texts, pa.string())], [*batch.schema.names[2:], "_text"])
 
     others = [name for name in docs.columns if name != text_col]
-    touched = joined.filter("_spans IS NOT NULL").select(F.col(text_col).alias("_old"), "_spans", *others)
     schema = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in others)
-    changed = touched.mapInArrow(cut, f"{schema}, _text string").filter(F.col("_text") != "").withColumnRenamed("_text", text_col)
-    return joined.filter("_spans IS NULL").select(docs.columns).unionByName(changed.select(docs.columns))
+    changed = joined.select(F.col(text_col).alias("_old"), "_spans", *others).withColumn("_touched", F.col("_spans").isNotNull()).mapInArrow(
+        cut, f"{schema}, _touched boolean, _text string")
+    return changed.filter(~(F.col("_touched") & (F.col("_text") == ""))).withColumnRenamed("_text", text_col).select(docs.columns)
