@@ -5,6 +5,8 @@ gives each a probability for every domain.  The expected tokens of a domain are
 the sum over documents of rate, tokens and probability.  Starting from one copy of
 every document, projected gradient steps move the rates, never below zero or above
 a limit on repeats, until these sums match the targets in the least-squares sense.
+Steps carry on a growing part of the movement before them, which takes far fewer
+passes over the corpus than plain ones to come as close.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from eddy.llm.components import checkpointed
 FEATURES = 1 << 18
 #: The classifier is fitted on at most so many labelled documents, chosen by a hash of their ids.
 MAX_LABELLED = 8192
-MAX_STEPS = 60
+MAX_STEPS = 20
 #: No document counts more often than this, so a scarce domain may stay below its target.
 MAX_RATE = 4.0
 TOLERANCE = 1e-4
@@ -90,9 +92,12 @@ def posteriors(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", tex
 
 def _rates(posterior: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
     """The rates after these steps: each moves a document by its expected share of the domains' changes."""
-    rates = np.ones(len(posterior))
+    rates = moved = np.ones(len(posterior))
+    weight = 1.0
     for step in steps:
-        rates = np.clip(rates - posterior @ step, 0, MAX_RATE)
+        before, moved = moved, np.clip(rates - posterior @ step, 0, MAX_RATE)
+        last, weight = weight, (1 + (1 + 4 * weight ** 2) ** 0.5) / 2
+        rates = np.clip(moved + (last - 1) / weight * (moved - before), 0, MAX_RATE)
     return rates
 
 
