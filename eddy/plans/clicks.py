@@ -179,29 +179,26 @@ FROM ({VALID_CLICKS_SQL}) GROUP BY 1, 2
 """
 
 
-def crawler_user_detection(spark: SparkSession, root: str, max_share: float = 0.05,
-                           max_per_minute: int = 120, min_clicks: int = 1000) -> DataFrame:
+def crawler_user_detection(spark: SparkSession, root: str, max_share: float = 0.05, max_per_minute: int = 120) -> DataFrame:
     """Flag users whose clicking looks automated.
 
     Per user: valid clicks, share of all valid clicks, distinct items, active
     minutes and the busiest minute (by arrival).  A user is flagged when its
     share exceeds ``max_share`` (one account sending a large slice of all
-    traffic), or when it has at least ``min_clicks`` clicks and a busiest
-    minute above ``max_per_minute``.  Every user appears once with its flag
-    and, if flagged, the reason.
+    traffic), or when its busiest minute is above ``max_per_minute``.  Every
+    user appears once with its flag and, if flagged, the reason.  Clicks are
+    aggregated by user and minute, with a sketch of the items, then by user.
     """
     c = clicks(spark, root).withColumn("minute", F.unix_millis("arrival_ts") - F.pmod(F.unix_millis("arrival_ts"), F.lit(MINUTE_MS)))
-    per_minute = c.groupBy("user_id", "minute").agg(F.count(F.lit(1)).alias("n"))
-    minutes = per_minute.groupBy("user_id").agg(F.count(F.lit(1)).alias("active_minutes"),
-                                                F.max("n").alias("peak_per_minute"))
-    users = c.groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks"),
-                                     F.approx_count_distinct("item_id", 0.01).alias("distinct_items_est"))
-    joined = checkpointed(users.join(minutes, "user_id"))
-    total = joined.agg(F.sum("clicks")).first()[0] or 1
+    minutes = c.groupBy("user_id", "minute").agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("item_id", 14).alias("items"))
+    users = checkpointed(minutes.groupBy("user_id").agg(
+        F.sum("n").alias("clicks"), F.hll_sketch_estimate(F.hll_union_agg("items")).alias("distinct_items_est"),
+        F.count(F.lit(1)).alias("active_minutes"), F.max("n").alias("peak_per_minute")))
+    total = users.agg(F.sum("clicks")).first()[0] or 1
     share = F.col("clicks") / F.lit(float(total))
     reason = (F.when(share > max_share, F.lit("traffic_share"))
-              .when((F.col("clicks") >= min_clicks) & (F.col("peak_per_minute") > max_per_minute), F.lit("click_rate")))
-    return joined.select("user_id", "clicks", share.alias("share"), "distinct_items_est", "active_minutes",
+              .when(F.col("peak_per_minute") > max_per_minute, F.lit("click_rate")))
+    return users.select("user_id", "clicks", share.alias("share"), "distinct_items_est", "active_minutes",
                          "peak_per_minute", reason.isNotNull().alias("is_crawler"), reason.alias("reason"))
 
 

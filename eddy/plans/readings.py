@@ -152,7 +152,7 @@ def host_memory_forecast(spark: SparkSession, root: str, horizon_ms: int = HOUR_
 
     A least-squares line is fitted per host through its hourly means (each
     hour weighted equally, so bursts of readings do not dominate); the
-    forecast is that line at the middle of the next hour, floored at zero.
+    forecast is that line continued to the next hour, floored at zero.
     Hosts with a single hour get that hour's mean.
     """
     hourly = (_hourly(readings(spark, root)).groupBy("host", "hour_start_ms")
@@ -163,7 +163,7 @@ def host_memory_forecast(spark: SparkSession, root: str, horizon_ms: int = HOUR_
         F.regr_slope("mean_free", x).alias("_b"), F.avg(x).alias("_mx"), F.avg("mean_free").alias("_my"),
         F.max_by("mean_free", "hour_start_ms").alias("last_mean_free"))
     next_start = F.col("last_hour_start_ms") + horizon_ms
-    at = (next_start + F.lit(horizon_ms / 2)) / F.lit(float(HOUR_MS))
+    at = next_start / F.lit(float(HOUR_MS))  # hours are placed by their start, as in the fit
     line = F.col("_my") + F.coalesce(F.col("_b"), F.lit(0.0)) * (at - F.col("_mx"))
     return fit.select("host", "hours", "last_hour_start_ms", "last_mean_free",
                       next_start.alias("forecast_hour_start_ms"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eddy.functions.timecols import utc_hour_start
-from eddy.plans import clicks, readings, text
+from eddy.plans import clicks, messages, readings, text
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +78,30 @@ def test_crawler_detection_flags_the_dominant_account(spark, root):
     assert top in flagged
 
 
-def test_forecasts_cover_every_host_and_sender(spark, root):
-    hosts = readings.readings(spark, root).select("host").distinct().count()
-    f = readings.host_memory_forecast(spark, root)
-    assert f.count() == hosts and f.filter("forecast_free < 0").count() == 0
+def _topic(spark, folder, name, values):
+    """Write a topic table of made-up values and return the folder."""
+    rows = [(i + 1, "2024-03-04 00:00:00", value) for i, value in enumerate(values)]
+    raw = spark.createDataFrame(rows, "record_id bigint, arrival_ts string, value string")
+    raw.withColumn("arrival_ts", F.to_timestamp("arrival_ts")).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_click_rate_is_judged_alike_for_users_with_few_clicks(spark, tmp_path):
+    made_up = [f"fast {i % 7} 1 pv 10" for i in range(121)] + [f"slow{i} 1 1 pv 10" for i in range(4000)] + ["calm 1 1 pv 10"] * 120
+    found = clicks.crawler_user_detection(spark, _topic(spark, tmp_path, "click_log", made_up))
+    assert [(r["user_id"], r["reason"], r["distinct_items_est"]) for r in found.filter("is_crawler").collect()] == [("fast", "click_rate", 7)]
+
+
+def test_memory_forecast_continues_the_line_through_hourly_means(spark, tmp_path):
+    hour = 3_600_000
+    made_up = [f"{h * hour + 5},rising,{100 * h}" for h in (1, 2, 3)] + [f"{h * hour},level,70" for h in (1, 2, 3)]
+    made_up += [f"{h * hour},falling,{90 - 40 * h}" for h in (0, 1, 2)] + [f"{hour},single,8"]
+    found = readings.host_memory_forecast(spark, _topic(spark, tmp_path, "host_readings", made_up)).collect()
+    assert {r["host"]: r["forecast_free"] for r in found} == pytest.approx({"rising": 400.0, "level": 70.0, "falling": 0.0, "single": 8.0})
+
+
+def test_message_forecast_weighs_recent_windows_more(spark, tmp_path):
+    hour = 3_600_000
+    made_up = [f'{{"name":"{name}","timeLong":{h * hour}}}' for name, h in [("a", 1), ("a", 3), ("a", 3), ("b", 2)]]
+    found = messages.message_volume_forecast(spark, _topic(spark, tmp_path, "message_log", made_up)).collect()
+    assert {r["name"]: r["forecast"] for r in found} == pytest.approx({"a": 0.3 * 2 + 0.3 * 0.49, "b": 0.3 * 0.7})
