@@ -2,9 +2,10 @@
 
 A text is cut into pieces by the vocabulary's split pattern.  Many pieces
 repeat, so each bounded batch of texts is first turned into its distinct pieces
-and the order in which they occur.  Spark's array functions then encode every
-distinct piece once: starting from single bytes, they fold the merge of lowest
-rank until no adjacent pair has one.  No row is shuffled.
+and the order in which they occur.  Every distinct piece is encoded once: starting
+from single bytes, the adjacent pair of lowest rank is merged until no pair has a
+rank.  Spark's array functions do this for pieces of up to ``LONG_PIECE`` bytes,
+and Python for longer ones, which are most.  No row is shuffled.
 
 Bytes are held as characters U+0000 to U+00FF, one for each byte, so that
 string functions concatenate, hash and look up byte sequences.
