@@ -9,7 +9,9 @@ over which the minimum of a sliding window stays the same.
 
 Windows with equal minima are joined with the earliest of them where their reaches
 overlap by a passage.  Pairs of documents with such overlaps under enough hash
-functions are then compared shingle by shingle.
+functions are then compared shingle by shingle.  Windows for which this finds no
+passage are compared again, each time with the earliest one left that has the same
+minimum, until none is left.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.llm.batches import chunks, hash_words, mix
@@ -120,16 +122,109 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     found = texts.mapInArrow(windows, f"key bigint, number tinyint, id {id_type}, place int, low int, high int")
     earliest = F.min(F.struct("id", "place", "low", "high")).over(Window.partitionBy("key", "number"))
+    later = checkpointed(found.withColumn("first", earliest).filter(F.col("id") != F.col("first.id")))
     shift = F.col("place") - F.col("first.place")
-    pairs = checkpointed(
-        found.withColumn("first", earliest).filter(F.col("id") != F.col("first.id"))
-        .select("id", F.col("first.id").alias("source_id"), "number", shift.alias("shift"), F.greatest("low", F.col("first.low") + shift).alias("low"),
-                F.least("high", F.col("first.high") + shift).alias("high"))
-        .filter(F.col("high") - F.col("low") + 1 >= least)
-        .groupBy("id", "source_id").agg(F.collect_set("shift").alias("shifts"), F.collect_set("number").alias("numbers"),
-                                        F.min("low").alias("low"), F.max("high").alias("high"),
-                                        F.min(F.col("low") - F.col("shift")).alias("source_low"), F.max(F.col("high") - F.col("shift")).alias("source_high"))
-        .filter(F.size("numbers") >= ENOUGH_HASHES).drop("numbers"))
+    close = (later.select("id", F.col("first.id").alias("source_id"), "number", shift.alias("shift"), F.greatest("low", F.col("first.low") + shift).alias("low"),
+                          F.least("high", F.col("first.high") + shift).alias("high"))
+             .filter(F.col("high") - F.col("low") + 1 >= least))
+    pairs = checkpointed(_alignments(close, F.size(F.collect_set("number")).alias("numbers")).filter(F.col("numbers") >= ENOUGH_HASHES).drop("numbers"))
+    passages = checkpointed(_compare(pairs, texts, id_type, least))
+
+    # windows whose minimum is in none of these passages are compared among each other
+    inside = F.exists("passages", lambda p: F.col("place").between(p["start"], p["start"] + p["length"] - SHINGLE_WORDS))
+    failed = later.withColumn("source_id", F.col("first.id")).join(passages, ["id", "source_id"], "left").filter(~F.coalesce(inside, F.lit(False)))
+    sources = failed.groupBy("key", "number").agg(F.first("first").alias("first")).select("key", "number", "first.*")
+    more = checkpointed(_matches(failed.select(sources.columns).unionByName(sources), texts, id_type, least))
+    if more.isEmpty():
+        return passages.withColumnRenamed("id", id_col)
+    again = more.select("id", "source_id").distinct()
+    before = pairs.join(again, ["id", "source_id"], "left_semi").withColumn("shift", F.explode("shifts"))
+    whole = checkpointed(_alignments(more.unionByName(before.select(more.columns))))
+    return passages.join(again, ["id", "source_id"], "left_anti").unionByName(_compare(whole, texts, id_type, least)).withColumnRenamed("id", id_col)
+
+
+def _alignments(found: DataFrame, *more: Column) -> DataFrame:
+    """One row for each pair of documents: all shifts between them, and the stretches of both to compare."""
+    return found.groupBy("id", "source_id").agg(
+        F.collect_set("shift").alias("shifts"), F.greatest(F.lit(0), F.min("low")).alias("low"), F.max("high").alias("high"),
+        F.greatest(F.lit(0), F.min(F.col("low") - F.col("shift"))).alias("source_low"), F.max(F.col("high") - F.col("shift")).alias("source_high"), *more)
+
+
+def similar(own: np.ndarray, source: np.ndarray, least: int) -> np.ndarray:
+    """Which rows of ``own`` share a passage with the same row of ``source``; both hold shingles around a common one, 0 where there is none."""
+    width = own.shape[1]
+    needed = int(np.ceil(2 * least * SIMILARITY / (1 + SIMILARITY)))
+    same = np.zeros(own.shape, bool)
+    for shift in range(-_SHIFT, _SHIFT + 1):
+        start, stop = max(0, shift), width + min(0, shift)
+        same[:, start:stop] |= own[:, start:stop] == source[:, start - shift:stop - shift]
+    same &= own != 0
+    total = np.zeros((len(own), width + 1), np.int16)
+    np.cumsum(same, axis=1, out=total[:, 1:])
+    return (total[:, least:] - total[:, :-least] >= needed).any(axis=1)
+
+
+def match_rounds(group: np.ndarray, ids: np.ndarray, around: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that share a passage with an earlier row of their group, and that row.
+
+    Rows are sorted by group and id.  In every round the first row left in each group
+    is compared with all others there; it and those that match it then leave.
+    """
+    left, own, source = np.arange(len(group)), [], []
+    while len(left):
+        new = np.append(True, group[left[1:]] != group[left[:-1]])
+        first = left[np.flatnonzero(new)][np.cumsum(new) - 1]
+        matched = np.zeros(len(left), bool)
+        others = np.flatnonzero(ids[left] != ids[first])
+        for part in np.array_split(others, len(others) // 4096 + 1):
+            matched[part] = similar(around[left[part]], around[first[part]], least)
+        own.append(left[matched])
+        source.append(first[matched])
+        left = left[~(new | matched)]
+    return np.concatenate(own or [left]), np.concatenate(source or [left])
+
+
+def _matches(windows: DataFrame, texts: DataFrame, id_type: str, least: int) -> DataFrame:
+    """``(id, source_id, shift, low, high)`` for windows that share a passage with an earlier one of the same minimum."""
+    width = 2 * least - 1
+
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            hashes, begin = shingles(batch.column(1))
+            short = np.append((hashes % np.uint64(65535)).astype(np.uint16) + np.uint16(1), np.uint16(0))
+            listed = batch.column(2)
+            text = np.repeat(np.arange(len(batch)), np.diff(np.asarray(listed.offsets)))
+            key, number, place, low, high = listed.flatten().flatten()
+            for i in range(0, len(text), 1 << 14):
+                rows = slice(i, i + (1 << 14))
+                at = np.asarray(place)[rows, None] + np.arange(1 - least, least)
+                reached = (at >= np.asarray(low)[rows, None]) & (at <= np.asarray(high)[rows, None])
+                at = np.where(reached & (at < np.diff(begin)[text[rows], None]), at + begin[text[rows], None], len(hashes))
+                around = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * width), len(at), [None, pa.py_buffer(short[at].tobytes())]).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([key[rows], number[rows], batch.column(0).take(pa.array(text[rows])), place[rows], around],
+                                                 ["key", "number", "id", "place", "around"])
+
+    listed = windows.groupBy("id").agg(F.collect_list(F.struct("key", "number", "place", "low", "high")).alias("windows"))
+    grouped = texts.join(listed, "id").select("id", "text", "windows").mapInArrow(
+        surround, f"key bigint, number tinyint, id {id_type}, place int, around binary").groupBy("key", "number").agg(
+        F.sort_array(F.collect_list(F.struct("id", "place", "around"))).alias("rows")).select("rows")
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group = np.repeat(np.arange(len(batch)), np.diff(np.asarray(batch.column(0).offsets)))
+            ids, place, around = batch.column(0).flatten().flatten()
+            codes = np.asarray(ids.dictionary_encode().indices)
+            around = np.frombuffer(b"".join(around.to_pylist()), np.uint16).reshape(-1, width)
+            own, source = match_rounds(group, codes, around, least)
+            place = np.asarray(place)
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(own)), ids.take(pa.array(source)), pa.array(place[own] - place[source]),
+                                              pa.array(place[own] - least + 1), pa.array(place[own] + least - 1)], ["id", "source_id", "shift", "low", "high"])
+
+    return grouped.mapInArrow(match, f"id {id_type}, source_id {id_type}, shift int, low int, high int")
+
+
+def _compare(pairs: DataFrame, texts: DataFrame, id_type: str, least: int) -> DataFrame:
+    """``(id, source_id, passages)`` for the aligned pairs of documents that share any."""
     sides = pairs.select(F.explode(F.array(
         F.struct(F.col("id").alias("of"), "id", "source_id", F.lit(True).alias("own"), "low", "high"),
         F.struct(F.col("source_id").alias("of"), "id", "source_id", F.lit(False).alias("own"), F.col("source_low").alias("low"), F.col("source_high").alias("high"))
@@ -159,7 +254,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     return both.join(pairs, ["id", "source_id"]).select("id", "source_id", "part", "source_part", "shifts", "low", "source_low").mapInArrow(
         compare, f"id {id_type}, source_id {id_type}, passages array<struct<start:int,length:int>>").filter(
-        F.size("passages") > 0).withColumnRenamed("id", id_col)
+        F.size("passages") > 0)
 
 
 def cut_passages(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

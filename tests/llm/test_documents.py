@@ -19,6 +19,13 @@ def test_shared_passages_are_found_and_cut(spark):
     assert left == {1: rows[0][1], 2: "a b c d e", 3: rows[2][1], 4: "", 5: None}
 
 
+def test_later_documents_share_a_passage_that_the_earliest_similar_one_lacks(spark):
+    passage = WORDS[:50]
+    changed = ["x" if i in (7, 28) else word for i, word in enumerate(passage)]
+    docs = spark.createDataFrame([(1, " ".join(changed)), (2, " ".join(["a"] + passage)), (3, " ".join(["b", "c"] + passage))], "doc_id bigint, text string")
+    assert [(r[0], r[1], [tuple(p) for p in r[2]]) for r in passages.repeated_passages(docs).collect()] == [(3, 2, [(2, 50)])]
+
+
 def test_close_fingerprints_are_linked(spark):
     random = np.random.default_rng(5)
     values = random.integers(-2**63, 2**63, 300)
