@@ -74,15 +74,17 @@ def compact_windows(hashes: np.ndarray, begin: np.ndarray, least: int) -> tuple[
 def covered(own: np.ndarray, source: np.ndarray, diagonals: np.ndarray, least: int) -> np.ndarray:
     """Which of the words behind ``own`` lie in a passage that ``source`` has too.
 
-    A diagonal is a place in ``own`` less the same place in ``source``.  Two runs of n
-    shingles that share m are similar by m / (2n - m).
+    A diagonal is a place in ``own`` less the same place in ``source``.  Those up to
+    ``_SHIFT`` places beside a given one count too, as words may be inserted where only
+    one half of a passage was found.  Two runs of n shingles that share m are similar
+    by m / (2n - m).
     """
     inside = np.zeros(len(own) + SHINGLE_WORDS, np.int64)
     needed = int(np.ceil(2 * least * SIMILARITY / (1 + SIMILARITY)))
     diagonals = np.unique(diagonals)
     for group in np.split(diagonals, np.flatnonzero(np.diff(diagonals) > _SHIFT) + 1):
         same = np.zeros(len(own), bool)
-        for shift in group:
+        for shift in np.unique(group[:, None] + np.arange(-_SHIFT, _SHIFT + 1)):
             start, stop = max(0, shift), min(len(own), len(source) + shift)
             if start < stop:
                 same[start:stop] |= own[start:stop] == source[start - shift:stop - shift]
@@ -146,8 +148,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def _alignments(found: DataFrame, *more: Column) -> DataFrame:
     """One row for each pair of documents: all shifts between them, and the stretches of both to compare."""
     return found.groupBy("id", "source_id").agg(
-        F.collect_set("shift").alias("shifts"), F.greatest(F.lit(0), F.min("low")).alias("low"), F.max("high").alias("high"),
-        F.greatest(F.lit(0), F.min(F.col("low") - F.col("shift"))).alias("source_low"), F.max(F.col("high") - F.col("shift")).alias("source_high"), *more)
+        F.collect_set("shift").alias("shifts"), F.greatest(F.lit(0), F.min("low") - _SHIFT).alias("low"), (F.max("high") + _SHIFT).alias("high"),
+        F.greatest(F.lit(0), F.min(F.col("low") - F.col("shift")) - _SHIFT).alias("source_low"),
+        (F.max(F.col("high") - F.col("shift")) + _SHIFT).alias("source_high"), *more)
 
 
 def similar(own: np.ndarray, source: np.ndarray, least: int) -> np.ndarray:

@@ -26,6 +26,13 @@ def test_later_documents_share_a_passage_that_the_earliest_similar_one_lacks(spa
     assert [(r[0], r[1], [tuple(p) for p in r[2]]) for r in passages.repeated_passages(docs).collect()] == [(3, 2, [(2, 50)])]
 
 
+def test_passage_with_inserted_word_is_covered_from_one_half():
+    source = np.arange(1, 47)
+    own = np.concatenate([source[:21], np.arange(100, 105), source[25:]])
+    for diagonal in (0, 1):
+        assert passages.covered(own, source, np.array([diagonal]), 46).sum() == 51
+
+
 def test_close_fingerprints_are_linked(spark):
     random = np.random.default_rng(5)
     values = random.integers(-2**63, 2**63, 300)
