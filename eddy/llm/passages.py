@@ -64,9 +64,8 @@ def compact_windows(hashes: np.ndarray, begin: np.ndarray, least: int) -> tuple[
     inside = starts + least <= begin[text]
     starts, text = starts[inside], text[inside]
     values = lowest[starts]
-    # windows of equal minima in a row are one, however often the shingle occurs there
-    hashed = values >> np.uint64(25)
-    first = np.flatnonzero(np.append(True, (hashed[1:] != hashed[:-1]) | (text[1:] != text[:-1]))) if len(starts) else starts
+    # every occurrence of a minimum has its own window, as a passage may hold only one of them
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(starts) else starts
     last = np.append(first[1:], len(starts)) - 1
     return (values[first] & np.uint64((1 << 25) - 1)).astype(np.int64), starts[first], starts[last] + least - 1
 
@@ -123,8 +122,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                      *(pa.array((x - begin[text]).astype(np.int32)) for x in (place, low, high))], ["key", "number", "id", "place", "low", "high"])
 
     found = texts.mapInArrow(windows, f"key bigint, number tinyint, id {id_type}, place int, low int, high int")
-    earliest = F.min(F.struct("id", "place", "low", "high")).over(Window.partitionBy("key", "number"))
-    later = checkpointed(found.withColumn("first", earliest).filter(F.col("id") != F.col("first.id")))
+    same_key = Window.partitionBy("key", "number")
+    shared = checkpointed(found.withColumn("first", F.min(F.struct("id", "place", "low", "high")).over(same_key)).withColumn("last_id", F.max("id").over(same_key))
+                          .filter((F.col("last_id") != F.col("first.id")) & ((F.col("id") != F.col("first.id")) | (F.col("place") != F.col("first.place")))).drop("last_id"))
+    later, repeats = shared.filter(F.col("id") != F.col("first.id")), shared.filter(F.col("id") == F.col("first.id"))
     shift = F.col("place") - F.col("first.place")
     close = (later.select("id", F.col("first.id").alias("source_id"), "number", shift.alias("shift"), F.greatest("low", F.col("first.low") + shift).alias("low"),
                           F.least("high", F.col("first.high") + shift).alias("high"))
@@ -136,7 +137,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     inside = F.exists("passages", lambda p: F.col("place").between(p["start"], p["start"] + p["length"] - SHINGLE_WORDS))
     failed = later.withColumn("source_id", F.col("first.id")).join(passages, ["id", "source_id"], "left").filter(~F.coalesce(inside, F.lit(False)))
     sources = failed.groupBy("key", "number").agg(F.first("first").alias("first")).select("key", "number", "first.*")
-    more = checkpointed(_matches(failed.select(sources.columns).unionByName(sources), texts, id_type, least))
+    left = failed.select(sources.columns).unionByName(sources).unionByName(repeats.select(sources.columns))
+    more = checkpointed(_matches(left, texts, id_type, least))
     if more.isEmpty():
         return passages.withColumnRenamed("id", id_col)
     again = more.select("id", "source_id").distinct()

@@ -33,6 +33,18 @@ def test_passage_with_inserted_word_is_covered_from_one_half():
         assert passages.covered(own, source, np.array([diagonal]), 46).sum() == 51
 
 
+def test_every_occurrence_of_a_minimum_has_a_window():
+    hashes = np.arange(100, 200, dtype=np.uint64) << np.uint64(30)
+    hashes[[10, 40]] = 1 << 30
+    place, low, high = passages.compact_windows(hashes, np.array([0, 100]), 46)
+    assert [tuple(map(int, x)) for x in zip(place, low, high)][:2] == [(10, 0, 55), (40, 11, 85)]
+
+
+def test_passage_is_found_behind_an_earlier_copy_of_one_of_its_lines(spark):
+    docs = spark.createDataFrame([(1, " ".join(WORDS[8:28] + ["a", "b"] + WORDS[:50])), (2, " ".join(WORDS[:50]))], "doc_id bigint, text string")
+    assert [(r[0], r[1], [tuple(p) for p in r[2]]) for r in passages.repeated_passages(docs).collect()] == [(2, 1, [(0, 50)])]
+
+
 def test_close_fingerprints_are_linked(spark):
     random = np.random.default_rng(5)
     values = random.integers(-2**63, 2**63, 300)
