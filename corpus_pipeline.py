@@ -9,34 +9,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import passages, quality, queries, simhash
+from eddy.llm import mixing, passages, quality, queries, simhash
+from eddy.llm.components import checkpointed
 from eddy.session import new_work_dir
 from eddy.sources.tables import read_table
 
 
+#: Names each row, as document ids may be null or repeat.  Its order is that of the ids, null ones last.
+ROW = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique key for every row, written so that all readers see the same one."""
+    if ROW in docs.columns:
+        return docs
+    return checkpointed(docs.orderBy(F.asc_nulls_last("doc_id")).withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def by_row(docs: DataFrame, facts: DataFrame) -> DataFrame:
+    """What ``facts`` says of document ids, for each row of ``docs`` with such an id."""
+    return facts.join(docs.select("doc_id", ROW), "doc_id").drop("doc_id")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = quality.judge(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(judged.filter("kept").select("doc_id"), "doc_id", "left_semi")
+    docs = keyed(docs)
+    judged = quality.judge(docs, by_row(docs, read_table(spark, sf_dir, "labels")), ROW)
+    return docs.join(judged.filter("kept").select(ROW), ROW, "left_semi")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    docs = keyed(docs)
+    groups = simhash.near_duplicates(docs, ROW)
+    return docs.join(groups.filter(F.col(ROW) == F.col("component_id")).select(ROW), ROW, "left_semi")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too."""
-    cut = passages.cut_passages(docs, passages.repeated_passages(docs))
+    docs = keyed(docs)
+    cut = passages.cut_passages(docs, passages.repeated_passages(docs, ROW), ROW)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that domains reach their target shares of tokens."""
-    copies = queries.mixed_rates(docs, read_table(spark, sf_dir, "labels")).filter("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    docs = keyed(docs)
+    domains = by_row(docs, queries.label_domains(read_table(spark, sf_dir, "labels")))
+    copies = mixing.mix(docs, domains, queries.TARGET_SHARES, ROW).filter("copies > 0").select(ROW, "copies")
+    repeated = docs.join(copies, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.drop(ROW, "copies", "copy")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
