@@ -17,6 +17,8 @@ from eddy.sources.tables import read_table
 
 #: Names each row, as document ids may be null or repeat.  Its order is that of the ids, null ones last.
 ROW = "row_key"
+#: The quality rules leave next to no poor documents to repeat, so none are asked for.
+TARGET_SHARES = {"clean": 1.0, "poor": 0.0, "toxic": 0.0}
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that domains reach their target shares of tokens."""
     docs = keyed(docs)
     domains = by_row(docs, queries.label_domains(read_table(spark, sf_dir, "labels")))
-    copies = mixing.mix(docs, domains, queries.TARGET_SHARES, ROW).filter("copies > 0").select(ROW, "copies")
+    copies = mixing.mix(docs, domains, TARGET_SHARES, ROW).filter("copies > 0").select(ROW, "copies")
     repeated = docs.join(copies, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.drop(ROW, "copies", "copy")
 

@@ -3,8 +3,9 @@
 Documents belong to domains softly: a classifier, fitted on labelled documents,
 gives each a probability for every domain.  The expected tokens of a domain are
 the sum over documents of rate, tokens and probability.  Starting from one copy of
-every document, projected gradient steps move the rates, never below zero or above
-a limit on repeats, until these sums match the targets in the least-squares sense.
+every document, projected gradient steps move the rates, never below zero, until
+these sums match the targets in the least-squares sense.  A scarce domain repeats as
+often as its target demands, so targets should suit the documents there are.
 Steps carry on a growing part of the movement before them, which takes far fewer
 passes over the corpus than plain ones to come as close.
 """
@@ -25,8 +26,6 @@ FEATURES = 1 << 18
 #: The classifier is fitted on at most so many labelled documents, chosen by a hash of their ids.
 MAX_LABELLED = 8192
 MAX_STEPS = 20
-#: No document counts more often than this, so a scarce domain may stay below its target.
-MAX_RATE = 4.0
 TOLERANCE = 1e-4
 
 
@@ -95,9 +94,9 @@ def _rates(posterior: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
     rates = moved = np.ones(len(posterior))
     weight = 1.0
     for step in steps:
-        before, moved = moved, np.clip(rates - posterior @ step, 0, MAX_RATE)
+        before, moved = moved, np.maximum(rates - posterior @ step, 0)
         last, weight = weight, (1 + (1 + 4 * weight ** 2) ** 0.5) / 2
-        rates = np.clip(moved + (last - 1) / weight * (moved - before), 0, MAX_RATE)
+        rates = np.maximum(moved + (last - 1) / weight * (moved - before), 0)
     return rates
 
 

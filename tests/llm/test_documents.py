@@ -89,8 +89,10 @@ def test_top_k_equals_brute_force(spark):
         assert (-row["score"], row["vec_id"]) == others[row["rank"] - 1]
 
 
-def test_rates_meet_targets_or_their_limit(spark):
+def test_rates_meet_targets_of_scarce_domains_too(spark):
     soft = spark.createDataFrame([(1, 100, [1.0, 0.0]), (2, 100, [0.0, 1.0]), (3, 200, [0.5, 0.5])], "doc_id bigint, tokens bigint, posterior array<double>")
     rates = {r["doc_id"]: r["rate"] for r in mixing.fit_rates(soft, np.array([300.0, 100.0])).collect()}
     assert abs(100 * rates[1] + 100 * rates[3] - 300) < 1 and abs(100 * rates[2] + 100 * rates[3] - 100) < 1
-    assert max(r["rate"] for r in mixing.fit_rates(soft, np.array([1e6, 0.0])).collect()) == mixing.MAX_RATE
+    scarce = spark.createDataFrame([(1, 9900, [1.0, 0.0]), (2, 100, [0.0, 1.0])], soft.schema)
+    rates = {r["doc_id"]: r["rate"] for r in mixing.fit_rates(scarce, np.array([9000.0, 1000.0])).collect()}
+    assert abs(9900 * rates[1] - 9000) < 1 and abs(100 * rates[2] - 1000) < 1
