@@ -64,8 +64,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, as digests beside their number."""
-    return queries.encoded_digests(docs)
+    """Token ids of every document, with their number and digests."""
+    return queries.encoded_texts(docs)
 
 
 STAGES = [("quality rules", keep_good), ("near-duplicates", keep_first_copies), ("repeated passages", cut_repeats),

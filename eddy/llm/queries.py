@@ -51,16 +51,17 @@ def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def encoded_digests(documents: DataFrame) -> DataFrame:
-    """Encode whole texts by the multilingual byte vocabulary, decode the ids, and digest both."""
+def encoded_texts(documents: DataFrame) -> DataFrame:
+    """Encode whole texts by the multilingual byte vocabulary, decode the ids, and add digests of both."""
     ranks = byte_bpe.read_ranks(vocabulary_file(BYTE_VOCABULARY))
     return byte_bpe.decode(byte_bpe.encode(documents, ranks), ranks).select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        "doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def byte_encoding(spark: SparkSession, root: str) -> DataFrame:
-    return encoded_digests(read_table(spark, root, "documents"))
+    """Number of token ids of every document, with digests of the ids and of the text read back from them."""
+    return encoded_texts(read_table(spark, root, "documents")).drop("token_ids")
 
 
 def _word_encoder(vocabulary: str):

@@ -1,6 +1,10 @@
 """Stages of the corpus pipeline on small made-up rows."""
 
+import base64
+import hashlib
+
 import corpus_pipeline
+from eddy.llm import queries
 
 #: Invented words without repeats, which pass the fixed quality rules.
 TEXT = " ".join(f"word{i}" for i in range(100, 220))
@@ -16,3 +20,11 @@ def test_rows_without_or_with_the_same_id_pass_all_stages_once(spark, tmp_path):
     assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == 4
     copies = documents(spark, [(7, TEXT), (7, TEXT), (None, TEXT), (8, "another text of a few words")])
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_first_copies(spark, copies, str(tmp_path)).collect()) == [7, 8]
+
+
+def test_last_stage_returns_the_token_ids(spark, tmp_path, monkeypatch):
+    (tmp_path / queries.BYTE_VOCABULARY).write_text("".join(f"{base64.b64encode(bytes([i])).decode()} {i}\n" for i in range(256)))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    row = corpus_pipeline.encode_texts(spark, documents(spark, [(1, "ab c")]), str(tmp_path)).first()
+    assert bytes(row["token_ids"]) == b"".join(byte.to_bytes(4, "little") for byte in b"ab c")
+    assert row["ids_sha256"] == hashlib.sha256(row["token_ids"]).hexdigest()
