@@ -103,7 +103,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     ``passages`` lists first word and length, counted from 0.  Similarity is that of
     the sets of five-word shingles, 0.8 or more.  Documents are ordered by id; each
-    shared passage names the earliest document with a common minimum, so a group of
+    shared passage names the earliest document found to share it, so a group of
     copies gives a row for each copy, not for each pair.  Null ids and texts take no
     part; rows that share an id are compared with other ids only.
     """
