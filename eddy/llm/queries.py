@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import byte_bpe, chat, language_model, mixing, passages, quality, simhash, token_files, top_k, url_filter
+from eddy.llm import byte_bpe, chat, language_model, mixing, passages, quality, repeated_windows, simhash, token_files, top_k, url_filter
 from eddy.session import new_work_dir
 from eddy.sources.tables import read_table
 
@@ -124,3 +124,10 @@ def mixed_rates(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
     """Rate and number of copies of every document that bring the corpus to the target shares of tokens."""
     return mixed_rates(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the runs of 50 bytes that earlier documents have too, as numbers and a digest."""
+    cut = repeated_windows.cut_repeated_windows(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
