@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import byte_bpe, chat, language_model, mixing, passages, quality, repeated_windows, simhash, token_files, top_k, url_filter
+from eddy.llm import byte_bpe, chat, language_model, mixing, passages, quality, repeated_windows, simhash, token_files, top_k, url_filter, whitening
 from eddy.session import new_work_dir
 from eddy.sources.tables import read_table
 
@@ -131,3 +131,9 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     cut = repeated_windows.cut_repeated_windows(read_table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 16 whitened components of every usable vector, with entries in steps of one 64th."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", whitening.whole_vector(F.col("embedding"), 64.0, 1_000_000).alias("vector"))
+    return whitening.whiten(vectors)
