@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import byte_bpe, chat, language_model, mixing, passages, quality, repeated_windows, simhash, token_files, top_k, url_filter, whitening
+from eddy.llm import byte_bpe, chat, language_model, manifest, mixing, passages, quality, repeated_windows, simhash, token_files, top_k, url_filter, whitening
 from eddy.session import new_work_dir
 from eddy.sources.tables import read_table
 
@@ -137,3 +137,9 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 16 whitened components of every usable vector, with entries in steps of one 64th."""
     vectors = read_table(spark, root, "embeddings").select("vec_id", whitening.whole_vector(F.col("embedding"), 64.0, 1_000_000).alias("vector"))
     return whitening.whiten(vectors)
+
+
+def proven_documents(documents: DataFrame, received_text: str) -> DataFrame:
+    """Digests that prove every document, and whether it still has them with the text in column ``received_text``."""
+    proven = manifest.prove_rows(documents, ["doc_id", "source", "lang", "n_chars", "text"], {"text": received_text})
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
