@@ -13,9 +13,29 @@ def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+def _into_window(ms: Column, size_ms: int) -> Column:
+    return F.pmod(ms, F.lit(size_ms).cast("bigint"))
+
+
 def window_start_ms(ms: Column, size_ms: int) -> Column:
-    """Start of the epoch-aligned window of ``size_ms`` holding ``ms`` (floor, also for negatives)."""
-    return ms - F.pmod(ms, F.lit(size_ms).cast("bigint"))
+    """Start of the epoch-aligned window of ``size_ms`` holding ``ms`` (floor, also for negatives); null if it is below 64 bits."""
+    return F.try_subtract(ms, _into_window(ms, size_ms))
+
+
+def window_last_ms(ms: Column, size_ms: int) -> Column:
+    """The last millisecond of that window; null if it is above 64 bits."""
+    return F.try_add(ms, F.lit(size_ms - 1).cast("bigint") - _into_window(ms, size_ms))
+
+
+def window_end_ms(ms: Column, size_ms: int) -> Column:
+    """The end of that window, which is the start of the next; null if it is above 64 bits."""
+    return F.try_add(window_last_ms(ms, size_ms), F.lit(1).cast("bigint"))
+
+
+def clipped_difference(later: Column, earlier: Column) -> Column:
+    """``later - earlier``, or the nearest number that fits in 64 bits."""
+    limit = F.when(later < earlier, F.lit(-(1 << 63))).when(later > earlier, F.lit((1 << 63) - 1))
+    return F.coalesce(F.try_subtract(later, earlier), limit)
 
 
 def hour_start_ms(ms: Column) -> Column:

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.functions.timecols import window_end_ms, window_last_ms, window_start_ms
 from eddy.session import work_root
 
 
@@ -59,11 +60,10 @@ def flag_late(df: DataFrame, order_col: str, time_ms_col: str, window_ms: int,
 
     ``watermark_ms`` is the largest ``time_ms_col`` of earlier rows in
     ``order_col`` order; a row is late when its window end minus 1 ms is at
-    or below it.
+    or below it.  A start or end that does not fit in 64 bits is null.
     """
     t = F.col(time_ms_col)
-    start = t - F.pmod(t, F.lit(window_ms).cast("bigint"))
     with_wm = max_before(df, order_col, time_ms_col, watermark_col)
-    return (with_wm.withColumn("window_start_ms", start)
-            .withColumn("window_end_ms", F.try_add(F.col("window_start_ms"), F.lit(window_ms).cast("bigint")))
-            .withColumn("late", F.coalesce((F.col("window_end_ms") - 1) <= F.col(watermark_col), F.lit(False))))
+    return (with_wm.withColumn("window_start_ms", window_start_ms(t, window_ms))
+            .withColumn("window_end_ms", window_end_ms(t, window_ms))
+            .withColumn("late", F.coalesce(window_last_ms(t, window_ms) <= F.col(watermark_col), F.lit(False))))

@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.functions.timecols import clipped_difference
+
 HOUR_MS = 3_600_000
 
 
 def consecutive_gaps(df: DataFrame, key: str, time_col: str, min_gap: int, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Rows ``(key, gap_start_ms, gap_end_ms, gap_ms)`` for consecutive distinct times more than ``min_gap`` apart."""
     distinct = df.select(key, time_col).filter(F.col(time_col).isNotNull()).distinct()
-    t = F.col(time_col)
-    b = distinct.withColumn("_bucket", (t - F.pmod(t, F.lit(bucket_ms).cast("bigint"))) / F.lit(bucket_ms).cast("bigint"))
-    b = b.withColumn("_bucket", F.col("_bucket").cast("bigint"))
+    b = distinct.withColumn("_bucket", F.floor(F.col(time_col).cast("decimal(19,0)") / bucket_ms).cast("bigint"))
     w = Window.partitionBy(key, "_bucket").orderBy(time_col)
     inside = b.select(key, F.lag(time_col).over(w).alias("gap_start_ms"), F.col(time_col).alias("gap_end_ms"))
     inside = inside.filter(F.col("gap_start_ms").isNotNull())
@@ -28,5 +28,5 @@ def consecutive_gaps(df: DataFrame, key: str, time_col: str, min_gap: int, bucke
     wb = Window.partitionBy(key).orderBy("_bucket")
     across = bounds.select(key, F.lag("_last").over(wb).alias("gap_start_ms"), F.col("_first").alias("gap_end_ms"))
     across = across.filter(F.col("gap_start_ms").isNotNull())
-    gaps = inside.unionByName(across).withColumn("gap_ms", F.col("gap_end_ms") - F.col("gap_start_ms"))
+    gaps = inside.unionByName(across).withColumn("gap_ms", clipped_difference(F.col("gap_end_ms"), F.col("gap_start_ms")))
     return gaps.filter(F.col("gap_ms") > min_gap).select(key, "gap_start_ms", "gap_end_ms", "gap_ms")

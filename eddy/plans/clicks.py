@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eddy.functions.timecols import hour_start_ms, utc_date, utc_hour_start, window_start_ms
+from eddy.functions.timecols import clipped_difference, hour_start_ms, utc_date, utc_hour_start, window_end_ms
 from eddy.operators import sketches
 from eddy.operators.ingest import CLICK_COLUMNS, tag_clicks, valid_clicks, valid_rows
 from eddy.operators.dedup import collapse_copies
@@ -69,8 +69,8 @@ FROM ({VALID_CLICKS_SQL}) GROUP BY user_id
 
 
 def with_delay(df: DataFrame) -> DataFrame:
-    """Add ``delay_ms``: arrival (epoch ms, truncated) minus event time; negative when the event is ahead."""
-    return df.withColumn("delay_ms", F.unix_millis("arrival_ts") - F.col("timestampin"))
+    """Add ``delay_ms``: arrival (epoch ms, truncated) minus event time, clipped to 64 bits; negative when the event is ahead."""
+    return df.withColumn("delay_ms", clipped_difference(F.unix_millis("arrival_ts"), F.col("timestampin")))
 
 
 def click_delay_profile(spark: SparkSession, root: str, late_after_ms: int = MINUTE_MS) -> DataFrame:
@@ -168,8 +168,7 @@ def click_delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def event_time_page_views(spark: SparkSession, root: str, size_ms: int = 10_000) -> DataFrame:
     """Valid clicks per user per epoch-aligned window of their own event time, labelled by window end."""
-    # a window whose end does not fit in 64 bits has none
-    c = clicks(spark, root).withColumn("window_end_ms", F.try_add(window_start_ms(F.col("timestampin"), size_ms), F.lit(size_ms).cast("bigint")))
+    c = clicks(spark, root).withColumn("window_end_ms", window_end_ms(F.col("timestampin"), size_ms))
     return c.groupBy("window_end_ms", "user_id").agg(F.count(F.lit(1)).alias("pvcount"))
 
 

@@ -121,9 +121,7 @@ def message_volume_forecast(spark: SparkSession, root: str, window_ms: int = HOU
     time (time 0) are left out.
     """
     m = messages(spark, root).filter(F.col("time_long") > 0)
-    t = F.col("time_long")
-    per = (m.withColumn("w", (t - F.pmod(t, F.lit(window_ms).cast("bigint"))) / F.lit(window_ms))
-           .withColumn("w", F.col("w").cast("bigint"))
+    per = (m.withColumn("w", F.expr(f"time_long div {window_ms}"))
            .groupBy("name", "w").agg(F.count(F.lit(1)).alias("n")))
     per = checkpointed(per)
     last = per.agg(F.max("w")).first()[0]
@@ -132,5 +130,6 @@ def message_volume_forecast(spark: SparkSession, root: str, window_ms: int = HOU
     weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), F.lit(last) - F.col("w"))
     agg = per.groupBy("name").agg(F.count(F.lit(1)).alias("windows_seen"), F.sum("n").alias("messages"),
                                   F.max("w").alias("_lw"), F.sum(weight * F.col("n")).alias("forecast"))
+    following = F.try_multiply(F.lit(last + 1).cast("bigint"), F.lit(window_ms).cast("bigint"))
     return agg.select("name", "windows_seen", "messages", (F.col("_lw") * window_ms).alias("last_window_start_ms"),
-                      F.lit((last + 1) * window_ms).cast("bigint").alias("forecast_window_start_ms"), "forecast")
+                      following.alias("forecast_window_start_ms"), "forecast")

@@ -162,7 +162,7 @@ def host_memory_forecast(spark: SparkSession, root: str, horizon_ms: int = HOUR_
         F.count(F.lit(1)).alias("hours"), F.max("hour_start_ms").alias("last_hour_start_ms"),
         F.regr_slope("mean_free", x).alias("_b"), F.avg(x).alias("_mx"), F.avg("mean_free").alias("_my"),
         F.max_by("mean_free", "hour_start_ms").alias("last_mean_free"))
-    next_start = F.col("last_hour_start_ms") + horizon_ms
+    next_start = F.try_add(F.col("last_hour_start_ms"), F.lit(horizon_ms).cast("bigint"))
     at = next_start / F.lit(float(HOUR_MS))  # hours are placed by their start, as in the fit
     line = F.col("_my") + F.coalesce(F.col("_b"), F.lit(0.0)) * (at - F.col("_mx"))
     return fit.select("host", "hours", "last_hour_start_ms", "last_mean_free",
