@@ -13,7 +13,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from eddy.functions.timecols import clipped_difference, hour_start_ms, utc_date, utc_hour_start, window_end_ms
 from eddy.operators import sketches
@@ -23,7 +22,8 @@ from eddy.operators.topk import top_k_per_group
 from eddy.plans.common import checkpointed, job_folder, stream, sub, table, write_tagged
 from eddy.plans.sql_common import VALID_CLICKS_SQL
 from eddy.streaming.batches import Output, run_to_completion
-from eddy.streaming.totals import read_totals, totals_output
+from eddy.streaming.current import CurrentTable
+from eddy.streaming.totals import totals_output
 
 MINUTE_MS = 60_000
 
@@ -203,10 +203,7 @@ def crawler_user_detection(spark: SparkSession, root: str, max_share: float = 0.
 
 # Page views per user per 10 s of processing time, upserted into the page-view table -------------------
 
-PAGE_VIEW_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "pvtime", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "userId", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "pvcount", "type": "long", "nullable": True, "metadata": {}}]})
+PAGE_VIEW_SCHEMA = "pvtime bigint, userId string, pvcount bigint"
 
 PAGE_VIEW_QUERY = """
 SELECT unix_millis(window(arrival_ts, '{size}').end) AS pvtime, user_id AS userId, count(*) AS pvcount
@@ -234,10 +231,10 @@ def user_page_views(spark: SparkSession, root: str, upsert: Callable[[DataFrame]
         return batch.sparkSession.sql(PAGE_VIEW_QUERY.format(size=size, view="clicks"))
 
     quarantine = Output("quarantine", project=lambda b: b.filter(F.col("status") == "invalid").select("record_id", "value", "reason"))
-    views = totals_output(out, "page_views", count, "pvcount", upsert, console_rows)
-    run_to_completion(tag_clicks(source if source is not None else stream(spark, root, "click_log")), out, [quarantine, views],
-                      sub(folder, "checkpoint"))
-    return read_totals(spark, out, "page_views", PAGE_VIEW_SCHEMA, "pvcount")
+    views = CurrentTable(spark, sub(folder, "page_views"), PAGE_VIEW_SCHEMA, ["pvtime", "userId"])
+    run_to_completion(tag_clicks(source if source is not None else stream(spark, root, "click_log")), out,
+                      [quarantine, totals_output(views, count, upsert, console_rows)], sub(folder, "checkpoint"))
+    return views.read()
 
 
 USER_PAGE_VIEWS_SQL = f"""

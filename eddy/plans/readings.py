@@ -22,7 +22,8 @@ from eddy.plans.common import checkpointed, job_folder, stream, sub, table, writ
 from eddy.plans.sql_common import VALID_READINGS_SQL
 from eddy.sinks.files import delimited_line, write_lines
 from eddy.session import new_work_dir
-from eddy.streaming.batches import Output, read_latest, run_to_completion
+from eddy.streaming.batches import Output, run_to_completion
+from eddy.streaming.current import CurrentTable
 from eddy.streaming.ordered import read_ordered
 
 GIB = 1 << 30
@@ -229,11 +230,7 @@ SELECT record_id, ts_ms, host, value, window_start_ms, watermark_ms FROM ({LATE_
 
 # Latest reading per host, kept current by a stream ------------------------------------------------------
 
-LAST_READING_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "host", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "ts_ms", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "value", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "record_id", "type": "long", "nullable": True, "metadata": {}}]})
+LAST_READING_SCHEMA = "host string, ts_ms bigint, value bigint, record_id bigint"
 
 
 def latest_reading_per_host(df: DataFrame) -> DataFrame:
@@ -243,13 +240,21 @@ def latest_reading_per_host(df: DataFrame) -> DataFrame:
 
 
 def host_last_reading(spark: SparkSession, root: str, work_dir: str | None = None,
-                      upsert: Callable[[DataFrame], None] | None = None) -> DataFrame:
-    """Latest reading per host, maintained by an update-mode stream as a table keyed by host."""
+                      upsert: Callable[[DataFrame], None] | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Latest reading per host, kept by a stream as a table keyed by host; ``upsert`` gets the hosts that changed."""
     folder = job_folder(spark, "host_last_reading", work_dir)
-    valid = valid_rows(tag_readings(stream(spark, root, "host_readings")), READING_COLUMNS)
-    run_to_completion(latest_reading_per_host(valid), sub(folder, "out"), [Output("last", action=upsert)],
-                      sub(folder, "checkpoint"), output_mode="update")
-    return read_latest(spark, sub(folder, "out"), "last", LAST_READING_SCHEMA, ["host"])
+    last = CurrentTable(spark, sub(folder, "last"), LAST_READING_SCHEMA, ["host"])
+
+    def keep(batch: DataFrame, number: int) -> None:
+        hosts = batch.select("host").distinct()
+        earlier = last.read(before=number).join(hosts, "host", "left_semi")
+        last.update(number, latest_reading_per_host(batch.unionByName(earlier)))
+        if upsert is not None:
+            upsert(last.changes(number))
+
+    valid = valid_rows(tag_readings(source if source is not None else stream(spark, root, "host_readings")), ["host", "ts_ms", "value", "record_id"])
+    run_to_completion(valid, sub(folder, "out"), [Output("last", keep=keep)], sub(folder, "checkpoint"))
+    return last.read()
 
 
 HOST_LAST_READING_SQL = f"""

@@ -21,8 +21,9 @@ from eddy.plans.sql_common import WORDS_SQL, java_split_sql
 from eddy.sinks.files import delimited_line, write_lines, write_lines_counted
 from eddy.sinks.lists import push_to_lists
 from eddy.streaming.batches import Output, read_committed, run_to_completion
-from eddy.streaming.stateful import counts_with_carry, expand_counts
-from eddy.streaming.totals import read_totals, totals_output
+from eddy.streaming.current import CurrentTable
+from eddy.streaming.stateful import counts_with_carry, expand_counts, new_counts_output
+from eddy.streaming.totals import totals_output
 
 WHITESPACE_SQL = "[ \\t\\n\\x0B\\f\\r]"
 SPACE_TOKENS_SQL = f"SELECT unnest({java_split_sql('line', ' ', ' ')}) AS word FROM text_lines"
@@ -166,9 +167,10 @@ def running_word_count(spark: SparkSession, root: str, work_dir: str | None = No
     """Every comma-separated token with its running count (1, 2, ...), totals kept across restarts."""
     folder = job_folder(spark, "running_word_count", work_dir)
     out = sub(folder, "out")
+    counts = CurrentTable(spark, sub(folder, "counts"), "word string, cnt bigint", ["word"])
     tokens = explode_commas(source if source is not None else stream(spark, root, "text_lines"), "line")
-    run_to_completion(tokens, out, [Output("rows", project=expand_counts), Output("counts", project=lambda b: b.select("word", "new"))],
-                      sub(folder, "checkpoint"), prepare=counts_with_carry(out))
+    run_to_completion(tokens, out, [Output("rows", project=expand_counts), new_counts_output(counts)],
+                      sub(folder, "checkpoint"), prepare=counts_with_carry(counts))
     return read_committed(spark, out, "rows", RUNNING_SCHEMA)
 
 
@@ -181,10 +183,10 @@ FROM (SELECT unnest({java_split_sql('line', ',', ',')}) AS word FROM text_lines)
 def running_word_totals(spark: SparkSession, root: str, work_dir: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Final running total per comma-separated token of a stream of lines."""
     folder = job_folder(spark, "running_word_totals", work_dir)
-    out = sub(folder, "out")
+    totals = CurrentTable(spark, sub(folder, "totals"), "word string, cnt bigint", ["word"])
     tokens = explode_commas(source if source is not None else stream(spark, root, "text_lines"), "line")
-    run_to_completion(tokens, out, [totals_output(out, "totals", lambda b: count_by(b, ["word"]), "cnt")], sub(folder, "checkpoint"))
-    return read_totals(spark, out, "totals", RUNNING_SCHEMA, "cnt")
+    run_to_completion(tokens, sub(folder, "out"), [totals_output(totals, lambda b: count_by(b, ["word"]))], sub(folder, "checkpoint"))
+    return totals.read()
 
 
 RUNNING_WORD_TOTALS_SQL = f"""
@@ -192,21 +194,14 @@ SELECT word, count(*) AS cnt FROM (SELECT unnest({java_split_sql('line', ',', ',
 GROUP BY word
 """
 
-WINDOW_COUNT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "window_start_ms", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "window_end_ms", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "word", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "cnt", "type": "long", "nullable": True, "metadata": {}}]})
-
-
 def _windowed_word_stream(spark, root, job, tokens_of, size_ms, slide_ms, work_dir, console_rows, source):
     folder = job_folder(spark, job, work_dir)
-    out = sub(folder, "out")
+    counts = CurrentTable(spark, sub(folder, "counts"), "window_start_ms bigint, window_end_ms bigint, word string, cnt bigint",
+                          ["window_start_ms", "window_end_ms", "word"])
     tokens = tokens_of(source if source is not None else stream(spark, root, "text_lines"))
-    counts = totals_output(out, "counts", lambda b: windowed_counts(b, F.col("arrival_ts"), size_ms, ["word"], slide_ms), "cnt",
-                           console_rows=console_rows)
-    run_to_completion(tokens, out, [counts], sub(folder, "checkpoint"))
-    return read_totals(spark, out, "counts", WINDOW_COUNT_SCHEMA, "cnt")
+    output = totals_output(counts, lambda b: windowed_counts(b, F.col("arrival_ts"), size_ms, ["word"], slide_ms), console_rows=console_rows)
+    run_to_completion(tokens, sub(folder, "out"), [output], sub(folder, "checkpoint"))
+    return counts.read()
 
 
 def tumbling_word_count(spark: SparkSession, root: str, size_ms: int = 5000, work_dir: str | None = None,

@@ -7,13 +7,12 @@ again.  This module makes such outputs exactly-once without ever deleting
 anything:
 
 * every output of batch ``b`` goes to a fresh folder ``<name>/batch=b/attempt=a``;
-* after all outputs are written, ``(b, a)`` is appended to a ``_commits`` table;
-* a batch already in ``_commits`` is skipped when it is replayed;
+* after all outputs are written, ``a`` is put into partition ``b`` of a ``_commits`` table;
+* a batch that has such a partition is skipped when it is replayed;
 * readers keep only committed ``(batch, attempt)`` folders, with a semi-join.
 
 An attempt that died before its commit leaves an orphan folder that no reader
-sees.  Upsert-style outputs (aggregates in update mode) are read back as the
-latest row per key over committed batches.
+sees.  Outputs that hold one current row per key are kept by ``eddy.streaming.current``.
 """
 
 from __future__ import annotations
@@ -39,46 +38,55 @@ class Output:
     The batch (or ``project(batch)``) is written under ``name`` in format
     ``fmt``.  ``action``, when given, is a side effect run on the same rows
     before the batch commits (for example a push to an external store); it is
-    repeated if the batch is replayed, so it is at-least-once.
+    repeated if the batch is replayed, so it is at-least-once.  ``keep``, when
+    given, stores the batch instead, under its number, and must do so only once.
     """
     name: str
     fmt: str = "parquet"
     project: Callable[[DataFrame], DataFrame] | None = None
     action: Callable[[DataFrame], None] | None = None
+    keep: Callable[[DataFrame, int], None] | None = None
 
 
 def _committed(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(os.path.join(root, COMMITS))
+        return spark.read.schema("attempt string, batch long").parquet(os.path.join(root, COMMITS))
     except AnalysisException:
         return None
 
 
+def _is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    files = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, COMMITS, f"batch={batch_id}", "*.parquet"))
+    return len(files.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(files) or []) > 0
+
+
 def batch_writer(root: str, outputs: list[Output], console_rows: int = 0,
-                 prepare: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+                 prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing ``outputs`` of every batch exactly once under ``root``.
 
-    ``prepare``, when given, turns the micro-batch into the rows all outputs
-    share; it runs once per attempt and may read earlier committed outputs.
+    ``prepare``, when given, turns the micro-batch and its number into the rows all
+    outputs share; it runs once per attempt and may read what earlier batches kept.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        commits = _committed(spark, root)
-        if commits is not None and commits.filter(F.col("batch") == batch_id).limit(1).count() > 0:
+        if _is_committed(spark, root, batch_id):
             return
         attempt = "a" + uuid.uuid4().hex
         if prepare is not None:
-            batch = prepare(batch)
+            batch = prepare(batch, batch_id)
         batch.persist()
         try:
             for out in outputs:
                 data = out.project(batch) if out.project else batch
+                if out.keep is not None:
+                    out.keep(data, batch_id)
+                    continue
                 if out.action is not None:
                     out.action(data)
                 path = os.path.join(root, out.name, f"batch={batch_id}", f"attempt={attempt}")
                 data.write.format(out.fmt).mode("errorifexists").save(path)
             spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string").coalesce(1) \
-                .write.mode("append").parquet(os.path.join(root, COMMITS))
+                .write.mode("append").partitionBy("batch").parquet(os.path.join(root, COMMITS))
             if console_rows:
                 print(f"-------------------------------------------\nBatch: {batch_id}\n"
                       f"-------------------------------------------")
@@ -91,7 +99,7 @@ def batch_writer(root: str, outputs: list[Output], console_rows: int = 0,
 def run_batches(stream: DataFrame, root: str, outputs: list[Output], checkpoint: str,
                 output_mode: str = "append", console_rows: int = 0, available_now: bool = True,
                 processing_time: str | None = None, query_name: str | None = None,
-                prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+                prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> StreamingQuery:
     """Start ``stream`` with the exactly-once batch writer; bounded runs use ``availableNow``."""
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
@@ -107,7 +115,7 @@ def run_batches(stream: DataFrame, root: str, outputs: list[Output], checkpoint:
 
 def run_to_completion(stream: DataFrame, root: str, outputs: list[Output], checkpoint: str,
                       output_mode: str = "append", console_rows: int = 0,
-                      prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
+                      prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> None:
     """Process everything currently available, then stop; raises the query's error if it failed."""
     query = run_batches(stream, root, outputs, checkpoint, output_mode, console_rows, available_now=True,
                         prepare=prepare)
@@ -116,6 +124,14 @@ def run_to_completion(stream: DataFrame, root: str, outputs: list[Output], check
         raise query.exception()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Let a query that keeps running process everything available, then stop it; raises its error if it failed."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def read_committed(spark: SparkSession, root: str, name: str, schema: StructType, fmt: str = "parquet",
                    keep_batch: bool = False) -> DataFrame:
     """Rows of output ``name`` from committed batches only."""
@@ -129,12 +145,3 @@ def read_committed(spark: SparkSession, root: str, name: str, schema: StructType
     kept = data.join(commits, ["batch", "attempt"], "left_semi")
     cols = [f.name for f in schema.fields] + (["batch"] if keep_batch else [])
     return kept.select(*cols)
-
-
-def read_latest(spark: SparkSession, root: str, name: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """An update-mode output read as a table: per key, the row from the latest committed batch."""
-    rows = read_committed(spark, root, name, schema, keep_batch=True)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch")).alias("_v")
-    flat = rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-    return flat.select(*[f.name for f in schema.fields])

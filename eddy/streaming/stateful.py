@@ -12,7 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.streaming.batches import read_committed
+from eddy.streaming.batches import Output
+from eddy.streaming.current import CurrentTable
 
 
 def expand_counts(counts: DataFrame, chunk: int = 1 << 20) -> DataFrame:
@@ -30,10 +31,20 @@ def running_counts_batch(tokens: DataFrame, key: str = "word", chunk: int = 1 <<
     return expand_counts(counts.withColumn("before", F.lit(0).cast("bigint")), chunk)
 
 
-def counts_with_carry(root: str, name: str = "counts") -> Callable[[DataFrame], DataFrame]:
-    """A batch preparation step: tokens of one micro-batch to ``(word, before, new)``, where ``before`` counts earlier batches."""
-    def prepare(batch: DataFrame) -> DataFrame:
+def counts_with_carry(table: CurrentTable) -> Callable[[DataFrame, int], DataFrame]:
+    """A batch preparation step: tokens of one micro-batch to ``(word, before, new)``, where ``before`` counts earlier batches.
+
+    ``table`` holds ``(word, cnt)`` as counted so far.
+    """
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         new = batch.groupBy("word").agg(F.count(F.lit(1)).alias("new"))
-        earlier = read_committed(batch.sparkSession, root, name, new.schema).groupBy("word").agg(F.sum("new").alias("before"))
-        return new.join(earlier, "word", "left").select("word", F.coalesce("before", F.lit(0)).cast("bigint").alias("before"), "new")
+        both = new.withColumn("before", F.lit(0).cast("bigint")).unionByName(
+            table.read(before=batch_id).select("word", F.lit(0).cast("bigint").alias("new"), F.col("cnt").alias("before")))
+        return both.groupBy("word").agg(F.sum("before").alias("before"), F.sum("new").alias("new")).filter("new > 0")
     return prepare
+
+
+def new_counts_output(table: CurrentTable) -> Output:
+    """An output that keeps the counts after each batch prepared by ``counts_with_carry``."""
+    return Output(table.path, project=lambda b: b.select("word", (F.col("before") + F.col("new")).alias("cnt")),
+                  keep=lambda rows, batch: table.update(batch, rows))

@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql.types import StructType
 
-from eddy.streaming.batches import Output, batch_writer, read_committed, read_latest
+from eddy.streaming.batches import Output, batch_writer, read_committed
 
 SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": "k", "type": "string", "nullable": True, "metadata": {}},
@@ -20,7 +20,7 @@ def test_a_replayed_batch_is_written_once(spark, tmp_path):
     assert pushed == [2]
 
 
-def test_uncommitted_attempts_are_invisible_and_latest_wins(spark, tmp_path):
+def test_uncommitted_attempts_are_invisible(spark, tmp_path):
     root = str(tmp_path / "out")
     handle = batch_writer(root, [Output("rows")])
     handle(spark.createDataFrame([("a", 1)], SCHEMA), 0)
@@ -28,5 +28,4 @@ def test_uncommitted_attempts_are_invisible_and_latest_wins(spark, tmp_path):
     # An attempt that wrote its data but died before committing.
     orphan = os.path.join(root, "rows", "batch=2", "attempt=adead")
     spark.createDataFrame([("a", 99)], SCHEMA).write.parquet(orphan)
-    assert sorted(tuple(r) for r in read_latest(spark, root, "rows", SCHEMA, ["k"]).collect()) == [("a", 5), ("b", 2)]
-    assert read_committed(spark, root, "rows", SCHEMA).count() == 3
+    assert sorted(tuple(r) for r in read_committed(spark, root, "rows", SCHEMA).collect()) == [("a", 1), ("a", 5), ("b", 2)]
