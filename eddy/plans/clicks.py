@@ -22,7 +22,7 @@ from eddy.operators.topk import top_k_per_group
 from eddy.plans.common import checkpointed, job_folder, stream, sub, table, write_tagged
 from eddy.plans.sql_common import VALID_CLICKS_SQL
 from eddy.streaming.batches import Output, run_to_completion
-from eddy.streaming.current import CurrentTable
+from eddy.streaming.current import CurrentTable, merge_into_snapshot
 from eddy.streaming.totals import totals_output
 
 MINUTE_MS = 60_000
@@ -276,6 +276,24 @@ SELECT s.pvtime, s.user_id, s.pvcount FROM pv_store s ANTI JOIN v ON s.pvtime =
 """
 
 
+def page_view_changelog_compaction(spark: SparkSession, root: str, snapshot_dir: str | None = None,
+                                   changes: DataFrame | None = None) -> DataFrame:
+    """Compact logged page-view totals to one current row per window and user, written as a snapshot table.
+
+    A change with a larger ``change_id`` replaces earlier ones, also where its total is lower.
+    ``changes`` is the log to merge, by default all of it.  With the ``snapshot_dir`` of an
+    earlier run they are merged into its snapshot, in any order.
+    """
+    log = changes if changes is not None else table(spark, root, "pv_changelog")
+    return merge_into_snapshot(log.select("pvtime", "user_id", "pvcount", "change_id"), job_folder(spark, "page_views", snapshot_dir),
+                               ["pvtime", "user_id"], "change_id")
+
+
+PAGE_VIEW_CHANGELOG_COMPACTION_SQL = """
+SELECT pvtime, user_id, arg_max(pvcount, change_id) AS pvcount, max(change_id) AS change_id FROM pv_changelog GROUP BY pvtime, user_id
+"""
+
+
 def user_pv_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Page-view table rolled up to users and hours (a window ending at ``pvtime`` belongs to the hour of ``pvtime - 1``)."""
     pv = table(spark, root, "pv_store").withColumn("hour_start_ms", hour_start_ms(F.col("pvtime") - 1))

@@ -10,8 +10,7 @@ from eddy.operators.ingest import MESSAGE_COLUMNS, tag_messages, valid_messages
 from eddy.operators.lateness import flag_late
 from eddy.operators.lookup import latest_per_key, lookup_left
 from eddy.plans.common import checkpointed, job_folder, stream, table, write_tagged
-from eddy.streaming.ordered import read_ordered
-from pyspark.sql.types import StructType
+from eddy.plans.replays import message_rows, replay
 from eddy.plans.sql_common import VALID_MESSAGES_SQL
 
 HOUR_MS = 3_600_000
@@ -45,24 +44,18 @@ def _late_flagged(spark: SparkSession, root: str, window_ms: int) -> DataFrame:
     return flag_late(messages(spark, root).select("record_id", "name", "time_long"), "record_id", "time_long", window_ms)
 
 
-TIME_SCHEMA = StructType().add("record_id", "long").add("name", "string").add("time_long", "long")
-
-
 def windowed_message_count(spark: SparkSession, root: str, window_ms: int = 2000, work_dir: str | None = None,
                            console_rows: int = 20, source: DataFrame | None = None) -> DataFrame:
     """Messages per name per event-time window from the JSON stream, late messages dropped.
 
-    A checkpointed stream parses the messages and keeps sender and time of each valid
-    one exactly once; unparsable messages are quarantined.  A message is late when its
-    window's end minus 1 ms is at or below the largest event time of any valid message
-    with a smaller ``record_id``; a missing time counts as 0.  The rule is applied to
-    all kept messages, so neither the order of files nor a restart changes the counts.
-    Null names form one group.
+    A message is late when the last millisecond of its window is at or below the largest
+    event time of any valid message with a smaller ``record_id``; a missing time counts as 0.
+    A checkpoint is made every five seconds; neither the order of files nor a restart changes
+    the counts.  Null names form one group, and unparsable messages are quarantined.
     """
     folder = job_folder(spark, "windowed_message_count", work_dir)
-    kept = read_ordered(tag_messages(source if source is not None else stream(spark, root, "message_log")), folder, TIME_SCHEMA)
-    on_time = flag_late(kept, "record_id", "time_long", window_ms).filter(~F.col("late"))
-    counts = on_time.groupBy("window_start_ms", "window_end_ms", "name").agg(F.count(F.lit(1)).alias("cnt"))
+    windows = replay(spark, message_rows(source if source is not None else stream(spark, root, "message_log")), folder, window_ms)
+    counts = windows.filter("used > 0").select("window_start_ms", "window_end_ms", "name", F.col("used").alias("cnt"))
     if console_rows:
         counts.show(console_rows, truncate=False)
     return counts

@@ -11,7 +11,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from eddy.functions.timecols import HOUR_MS, hour_start_ms, window_start_ms
 from eddy.operators import sketches
@@ -19,12 +18,11 @@ from eddy.operators.ingest import READING_COLUMNS, tag_readings, valid_readings,
 from eddy.operators.lateness import flag_late
 from eddy.operators.sequences import consecutive_gaps
 from eddy.plans.common import checkpointed, job_folder, stream, sub, table, write_tagged
+from eddy.plans.replays import reading_rows, replay
 from eddy.plans.sql_common import VALID_READINGS_SQL
-from eddy.sinks.files import delimited_line, write_lines
-from eddy.session import new_work_dir
+from eddy.sinks.files import append_new_lines
 from eddy.streaming.batches import Output, run_to_completion
 from eddy.streaming.current import CurrentTable
-from eddy.streaming.ordered import read_ordered
 
 GIB = 1 << 30
 MARCH_4_2024_MS = 1_709_510_400_000  # 2024-03-04 00:00 UTC, the reference time of the trend level
@@ -178,29 +176,22 @@ def _late_flagged(spark: SparkSession, root: str, window_ms: int) -> DataFrame:
     return flag_late(readings(spark, root).select("record_id", "ts_ms", "host", "value"), "record_id", "ts_ms", window_ms)
 
 
-VALUE_SCHEMA = StructType().add("record_id", "long").add("ts_ms", "long").add("host", "string").add("value", "long")
-
-
 def windowed_host_mean(spark: SparkSession, root: str, window_ms: int = 2000, work_dir: str | None = None,
                        source: DataFrame | None = None) -> DataFrame:
     """Integer mean free bytes per host per event-time window from the readings stream, late readings dropped.
 
-    A checkpointed stream parses the readings and keeps each valid one exactly once;
-    malformed lines are quarantined.  A reading is late when its window's end minus
-    1 ms is at or below the largest event time of any valid reading with a smaller
-    ``record_id``.  This rule is applied to all kept readings, so neither the order
-    of files nor a restart changes the means.  Means are exact sums divided by
-    counts, truncated toward zero.  Each run writes them as text lines
-    ``start,end,host,mean`` to a new folder.
+    A reading is late when the last millisecond of its window is at or below the largest
+    event time of any valid reading with a smaller ``record_id``.  A checkpoint is made every
+    five seconds; neither the order of files nor a restart changes the means.  They are exact
+    sums divided by counts, truncated toward zero, and are written once each as text lines
+    ``start,end,host,mean`` to ``means`` in the work folder.  With a live ``source`` only
+    windows that the watermark has passed are written; the others follow in a later run.
     """
     folder = job_folder(spark, "windowed_host_mean", work_dir)
-    kept = read_ordered(tag_readings(source if source is not None else stream(spark, root, "host_readings")), folder, VALUE_SCHEMA)
-    on_time = flag_late(kept, "record_id", "ts_ms", window_ms).filter(~F.col("late"))
-    means = checkpointed(on_time.groupBy("window_start_ms", "window_end_ms", "host").agg(
-        F.sum(F.col("value").cast("decimal(38,0)")).alias("_s"), F.count(F.lit(1)).alias("_n"))
-        .select("window_start_ms", "window_end_ms", "host", F.expr("CAST(_s div _n AS BIGINT)").alias("mean")))
-    write_lines(means, delimited_line(["window_start_ms", "window_end_ms", "host", "mean"], ","), new_work_dir(spark, "host-means"))
-    return means
+    windows = replay(spark, reading_rows(source if source is not None else stream(spark, root, "host_readings")), folder, window_ms)
+    means = checkpointed(windows.filter("used > 0").select("window_start_ms", "window_end_ms", F.col("name").alias("host"), "mean", "closed"))
+    append_new_lines(means.filter("closed") if source is not None else means, ["window_start_ms", "window_end_ms", "host"], "mean", sub(folder, "means"))
+    return means.drop("closed")
 
 
 LATE_READINGS_BASE_SQL = f"""
