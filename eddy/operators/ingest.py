@@ -161,6 +161,33 @@ def tag_season_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+#: Formats that messages of a mixed topic may have, in the order in which they are tried, with the columns of each.
+KINDS = {
+    "message": (tag_messages, ["time_long", "name", "biz_id", "time", "message"]),
+    "click": (tag_clicks, ["user_id", "item_id", "category_id", "behavior", "timestampin"]),
+    "reading": (tag_readings, ["ts_ms", "host", "value"]),
+}
+
+
+def recognise(raw: DataFrame) -> DataFrame:
+    """Tell by their format alone what messages of a mixed topic are.
+
+    ``raw`` has ``source, record_id, arrival_ts, value``.  Every row comes back with ``kind``,
+    the first of ``KINDS`` it is a valid row of, else ``unknown``, with the parsed columns in
+    a struct named like the kind and with ``raw_value``.  A later format is tried only on rows
+    that no earlier one fits.
+    """
+    # the parsers hand record_id through unchanged, so it carries what is known of a row
+    rows = raw.select(F.struct("source", "record_id", F.col("value").alias("raw_value")).alias("record_id"), "arrival_ts", "value")
+    for kind, (tag, columns) in KINDS.items():
+        tagged = tag(rows)
+        fits, text = F.col("status") == VALID, "raw_value" if "raw_value" in tagged.columns else "value"
+        rows = tagged.select(F.struct("record_id.*", F.when(fits, F.struct(*columns)).alias(kind)).alias("record_id"), "arrival_ts",
+                             F.when(~fits, F.col(text)).alias("value"))
+    kind = F.coalesce(*[F.when(F.col(f"record_id.{kind}").isNotNull(), F.lit(kind)) for kind in KINDS], F.lit("unknown"))
+    return rows.select("record_id.*", "arrival_ts", kind.alias("kind"))
+
+
 def valid_rows(tagged: DataFrame, columns: list[str]) -> DataFrame:
     """The typed rows of a tagged ingest."""
     return tagged.filter(F.col("status") == VALID).select(*columns)

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.functions.timecols import clipped_difference, hour_start_ms, utc_date, utc_hour_start, window_end_ms
+from eddy.functions.timecols import clipped_difference, hour_start_ms, utc_date, utc_hour_start, window_end_ms, window_number
 from eddy.operators import sketches
 from eddy.operators.ingest import CLICK_COLUMNS, tag_clicks, valid_clicks, valid_rows
 from eddy.operators.dedup import collapse_copies
+from eddy.operators.sequences import consecutive_gaps
 from eddy.operators.topk import top_k_per_group
 from eddy.plans.common import checkpointed, job_folder, stream, sub, table, write_tagged
 from eddy.plans.sql_common import VALID_CLICKS_SQL
@@ -201,6 +202,102 @@ def crawler_user_detection(spark: SparkSession, root: str, max_share: float = 0.
                          "peak_per_minute", reason.isNotNull().alias("is_crawler"), reason.alias("reason"))
 
 
+def session_counts_by_user(spark: SparkSession, root: str, gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
+    """Per user: sessions (clicks no more than ``gap_ms`` apart), clicks and the longest session.
+
+    A session ends where a user is silent for longer, so it is enough to find the silences.
+    They are found hour by hour, which spreads a very active user over many tasks.
+    """
+    times = clicks(spark, root).groupBy("user_id", "timestampin").agg(F.count(F.lit(1)).alias("clicks"))
+    users = times.groupBy("user_id").agg(F.sum("clicks").alias("clicks"), F.min("timestampin").alias("first"), F.max("timestampin").alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("gap_start_ms")
+    silences = consecutive_gaps(times, "user_id", "timestampin", gap_ms).withColumn(
+        "length", clipped_difference(F.col("gap_start_ms"), F.lag("gap_end_ms").over(in_order)))
+    ends = silences.groupBy("user_id").agg(F.count(F.lit(1)).alias("silences"), F.min("gap_start_ms").alias("first_end"),
+                                           F.max("gap_end_ms").alias("last_start"), F.max("length").alias("inner"))
+    longest = F.greatest("inner", clipped_difference(F.coalesce("first_end", "last"), F.col("first")),
+                         clipped_difference(F.col("last"), F.coalesce("last_start", "first")))
+    return users.join(ends, "user_id", "left").select(
+        "user_id", (F.coalesce("silences", F.lit(0)) + 1).alias("sessions"), "clicks", longest.alias("longest_ms"))
+
+
+SESSION_COUNTS_BY_USER_SQL = f"""
+SELECT user_id, CAST(count(*) AS BIGINT) AS sessions, CAST(sum(clicks) AS BIGINT) AS clicks, max(last - first) AS longest_ms
+FROM (SELECT user_id, session, count(*) AS clicks, min(timestampin) AS first, max(timestampin) AS last
+      FROM (SELECT user_id, timestampin, sum(starts) OVER (PARTITION BY user_id ORDER BY timestampin, record_id ROWS UNBOUNDED PRECEDING) AS session
+            FROM (SELECT user_id, timestampin, record_id, CASE WHEN timestampin - lag(timestampin) OVER (PARTITION BY user_id ORDER BY timestampin, record_id)
+                         <= 1800000 THEN 0 ELSE 1 END AS starts FROM ({VALID_CLICKS_SQL})))
+      GROUP BY user_id, session)
+GROUP BY user_id
+"""
+
+
+def category_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: users who viewed it, those who then showed interest, those who then bought, and the share that did.
+
+    A step counts from a user's first view of the category on.  Whether one followed is known
+    from its last occurrence, so a user's clicks are never brought together.
+    """
+    def at(extreme: Callable, *behaviors: str) -> Column:
+        return extreme(F.when(F.col("behavior").isin(*behaviors), F.col("timestampin")))
+
+    steps = clicks(spark, root).groupBy("category_id", "user_id").agg(
+        at(F.min, "pv").alias("viewed"), at(F.max, "cart", "fav").alias("interest"), at(F.max, "buy").alias("bought"))
+    funnel = steps.filter("viewed IS NOT NULL").groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("interest") >= F.col("viewed")).alias("interested"),
+        F.count_if(F.col("bought") >= F.col("viewed")).alias("buyers"))
+    return funnel.withColumn("conversion", F.col("buyers") / F.col("viewers"))
+
+
+CATEGORY_CONVERSION_FUNNEL_SQL = f"""
+WITH c AS ({VALID_CLICKS_SQL}),
+v AS (SELECT category_id, user_id, min(timestampin) AS viewed FROM c WHERE behavior = 'pv' GROUP BY 1, 2),
+s AS (SELECT v.category_id, v.user_id, max(CASE WHEN behavior IN ('cart', 'fav') THEN 1 ELSE 0 END) AS interested, max(CASE WHEN behavior = 'buy' THEN 1 ELSE 0 END) AS bought
+      FROM v JOIN c ON v.category_id = c.category_id AND v.user_id = c.user_id AND c.timestampin >= v.viewed GROUP BY 1, 2)
+SELECT category_id, count(*) AS viewers, CAST(sum(interested) AS BIGINT) AS interested, CAST(sum(bought) AS BIGINT) AS buyers, sum(bought) / count(*) AS conversion
+FROM s GROUP BY category_id
+"""
+
+
+#: How much a click says about what a user wants.
+INTEREST = {"pv": 1.0, "fav": 2.0, "cart": 3.0, "buy": 4.0}
+
+
+def category_recommendations(spark: SparkSession, root: str, k: int = 5, neighbours: int = 50) -> DataFrame:
+    """The ``k`` categories that each user is most likely to want next: ``(user_id, rank, category_id, score, learned)``.
+
+    What follows what is learned from pairs of different categories that a user clicks one
+    after the other within an hour.  A pair counts by the interest its second click shows,
+    divided by the root of the user's clicks in that hour: busy users count for more, but not
+    in proportion, and no click is left out.  A category's score for a user sums, over the
+    categories the user clicked, the user's interest there times the share of its followers;
+    each category passes on to its ``neighbours`` most frequent followers.  Users for whom
+    fewer than ``k`` are found get the most wanted categories of all; ``learned`` tells which.
+    """
+    interest = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in INTEREST.items() for x in pair]), F.col("behavior")), F.lit(0.0))
+    c = clicks(spark, root).select("user_id", "category_id", interest.alias("interest"), "timestampin", "record_id",
+                                   window_number(F.col("timestampin"), 60 * MINUTE_MS).alias("hour"))
+    hour = Window.partitionBy("user_id", "hour")
+    pairs = c.withColumn("before", F.lag("category_id").over(hour.orderBy("timestampin", "record_id"))).withColumn(
+        "weight", F.col("interest") / F.sqrt(F.count(F.lit(1)).over(hour))).filter("before <> category_id")
+    follows = pairs.groupBy("before", "category_id").agg(F.sum("weight").alias("weight"))
+    best = top_k_per_group(follows, ["before"], neighbours, [F.desc("weight"), F.asc("category_id")])
+    shares = best.withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy("before"))).select("before", F.col("category_id").alias("next"), "share")
+    tastes = c.groupBy("user_id", "category_id").agg(F.log1p(F.sum("interest")).alias("taste"))
+    scored = tastes.join(shares, tastes.category_id == shares.before).groupBy("user_id", F.col("next").alias("category_id")).agg(
+        F.sum(F.col("taste") * F.col("share")).alias("score")).filter("score > 0")
+    learned = top_k_per_group(scored, ["user_id"], k, [F.desc("score"), F.asc("category_id")])
+    wanted = c.groupBy("category_id").agg(F.sum("interest").alias("score")).orderBy(F.desc("score"), "category_id").limit(2 * k)
+    popular = [row[0] for row in wanted.collect()]
+    found = learned.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "category_id", "score"))).alias("found"))
+    every = tastes.select("user_id").distinct().join(found, "user_id", "left").withColumn("found", F.coalesce("found", F.array()))
+    known = F.transform("found", lambda f: F.struct(f.category_id.alias("category_id"), f.score.alias("score"), F.lit(True).alias("learned")))
+    more = F.transform(F.array_except(F.lit(popular or [""]), F.transform("found", lambda f: f.category_id)), lambda category: F.struct(
+        category.alias("category_id"), F.lit(0.0).alias("score"), F.lit(False).alias("learned")))
+    rows = every.select("user_id", F.posexplode(F.slice(F.concat(known, more), 1, k)).alias("rank", "r"))
+    return rows.select("user_id", (F.col("rank") + 1).alias("rank"), "r.category_id", "r.score", "r.learned")
+
+
 # Page views per user per 10 s of processing time, upserted into the page-view table -------------------
 
 PAGE_VIEW_SCHEMA = "pvtime bigint, userId string, pvcount bigint"

@@ -12,11 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.functions.timecols import HOUR_MS, hour_start_ms, window_start_ms
+from eddy.functions.timecols import HOUR_MS, hour_start_ms, window_number, window_start_ms
 from eddy.operators import sketches
 from eddy.operators.ingest import READING_COLUMNS, tag_readings, valid_readings, valid_rows
 from eddy.operators.lateness import flag_late
-from eddy.operators.sequences import consecutive_gaps
+from eddy.operators.sequences import consecutive_gaps, with_next
 from eddy.plans.common import checkpointed, job_folder, stream, sub, table, write_tagged
 from eddy.plans.replays import reading_rows, replay
 from eddy.plans.sql_common import VALID_READINGS_SQL
@@ -146,6 +146,29 @@ FROM ({VALID_READINGS_SQL}) GROUP BY 1, 2 HAVING avg(value) < 1073741824
 """
 
 
+def host_memory_incidents(spark: SparkSession, root: str, size_ms: int = 60_000, below: int = GIB) -> DataFrame:
+    """Incidents of low memory: runs of a host's minutes with a mean below ``below``, until the next minute that is sound.
+
+    Minutes without readings are skipped.  Low minutes with the same next sound minute are
+    one incident; ``with_next`` finds that minute for pieces of a host's time.
+    """
+    minutes = readings(spark, root).groupBy("host", window_number(F.col("ts_ms"), size_ms).alias("minute")).agg(
+        exact_mean("value").alias("mean"), F.min("value").alias("min_free"))
+    low = with_next(minutes, "host", "minute", F.col("mean") >= below, "recovered").filter(F.col("mean") < below)
+    incidents = low.groupBy("host", "recovered").agg(
+        F.min("minute").alias("start"), F.count(F.lit(1)).alias("low_minutes"), F.min("min_free").alias("min_free"))
+    size = F.lit(size_ms).cast("bigint")
+    return incidents.select("host", F.try_multiply("start", size).alias("start_ms"), F.try_multiply("recovered", size).alias("recovered_ms"), "low_minutes", "min_free")
+
+
+HOST_MEMORY_INCIDENTS_SQL = f"""
+WITH m AS (SELECT host, ts_ms - (ts_ms % 60000 + 60000) % 60000 AS minute, avg(value) < 1073741824 AS low, min(value) AS min_free
+           FROM ({VALID_READINGS_SQL}) GROUP BY 1, 2),
+n AS (SELECT *, min(CASE WHEN NOT low THEN minute END) OVER (PARTITION BY host ORDER BY minute ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS recovered_ms FROM m)
+SELECT host, min(minute) AS start_ms, recovered_ms, count(*) AS low_minutes, min(min_free) AS min_free FROM n WHERE low GROUP BY host, recovered_ms
+"""
+
+
 def host_memory_forecast(spark: SparkSession, root: str, horizon_ms: int = HOUR_MS) -> DataFrame:
     """Forecast each host's mean free bytes for the hour after its last reading hour.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.operators.ingest import SEASON_COLUMNS, tag_season_lines, valid_season_lines
-from eddy.plans.common import job_folder, table, write_tagged
+from eddy.operators.ingest import SEASON_COLUMNS, VALID, tag_season_lines, valid_season_lines
+from eddy.plans.common import job_folder, sub, table, write_tagged
 from eddy.plans.sql_common import VALID_SEASON_LINES_SQL
+from eddy.sources.tables import first_of_equal_files, read_whole_lines
 
 
 def season_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -76,3 +77,27 @@ SEASON_LEADERS_SQL = f"""
 SELECT season, arg_min(player, (-scores, player)) AS player, max(scores) AS scores
 FROM ({VALID_SEASON_LINES_SQL}) GROUP BY season
 """
+
+
+def season_file_load(spark: SparkSession, files: str, out_dir: str | None = None) -> DataFrame:
+    """Load season lines from the text files below ``files`` into one row per season and player.
+
+    Files with equal text count once.  Lines are used if they parse and give 1 to 1,000,000
+    games as digits; the others go to the quarantine with their file.  ``points_per_game``
+    weighs each line by its games.  The summary is written as a table.
+    """
+    folder = job_folder(spark, "season_file_load", out_dir)
+    lines = read_whole_lines(spark, files)
+    kept = lines.join(first_of_equal_files(lines), "file", "left_semi")
+    # a carriage return inside a line starts a new one
+    split = kept.select(F.col("file").alias("file_name"), F.col("number").alias("line_no"), F.explode(F.split("line", "\r")).alias("line"))
+    digits = F.regexp_extract("play_num", r"\A0*([0-9]{1,7})\z", 1)
+    games = F.when((F.col("status") == VALID) & digits.try_cast("bigint").between(1, 1_000_000), digits.try_cast("bigint"))
+    tagged = tag_season_lines(split).withColumn("games", games).withColumn("used", F.col("games").isNotNull())
+    path = sub(folder, "lines")
+    tagged.select("file_name", "season", "player", "games", "scores", "used", F.when(~F.col("used"), F.col("line")).alias("line"),
+                  F.when(~F.col("used"), F.coalesce("reason", F.lit("bad_games"))).alias("reason")).write.partitionBy("used").parquet(path)
+    summary = spark.read.parquet(path).filter("games IS NOT NULL").groupBy("season", "player").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("games").alias("games"), (F.sum(F.col("scores") * F.col("games")) / F.sum("games")).alias("points_per_game"))
+    summary.write.parquet(sub(folder, "summary"))
+    return spark.read.parquet(sub(folder, "summary"))

@@ -7,10 +7,13 @@ Counts are partial aggregates, so frequent words are pre-summed per task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eddy.functions.text import WORD_PATTERN, word_tokens
 from eddy.operators import sketches
 from eddy.operators.tokenize import count_by, explode_commas, explode_spaces, explode_whitespace, explode_words
 from eddy.operators.topk import top_k
@@ -124,6 +127,45 @@ def word_heavy_hitters_approx(spark: SparkSession, root: str, support: float = 0
     return counts.filter(F.col("cnt") >= F.lit(support * total)).select("word", F.col("cnt").alias("est_cnt"))
 
 
+def text_search_index(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Index text sessions by word: occurrences, first line, and a weight that is higher the fewer sessions hold the word.
+
+    The weight is occurrences times ``ln(all sessions / sessions with the word)``.  Lines sent
+    twice count once.  The index is written as a table ordered by word and session; a very
+    common word is spread over several files.  ``search_index`` reads it.
+    """
+    lines = table(spark, root, "text_lines").select("session_id", "line_no", "line").dropDuplicates(["session_id", "line_no"])
+    held = lines.select("session_id", "line_no", F.explode(word_tokens(F.col("line"))).alias("word")).groupBy("word", "session_id").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.min("line_no").alias("first_line"))
+    spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("sessions"))
+    total = table(spark, root, "text_lines").agg(F.countDistinct("session_id").cast("double")).scalar()
+    index = held.join(spread, "word").select("word", "session_id", "occurrences", "first_line", "sessions",
+                                             (F.col("occurrences") * F.log(total / F.col("sessions"))).alias("weight"))
+    path = sub(job_folder(spark, "text_search_index", out_dir), "index")
+    index.repartitionByRange("word", "session_id").sortWithinPartitions("word", "session_id").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+TEXT_SEARCH_INDEX_SQL = """
+WITH l AS (SELECT DISTINCT session_id, line_no, line FROM text_lines),
+w AS (SELECT word, session_id, count(*) AS occurrences, min(line_no) AS first_line
+      FROM (SELECT session_id, line_no, unnest(regexp_extract_all(lower(line), '[a-z0-9_]+')) AS word FROM l) GROUP BY 1, 2)
+SELECT word, session_id, occurrences, first_line, sessions, occurrences * ln((SELECT count(DISTINCT session_id) FROM text_lines) / sessions) AS weight
+FROM (SELECT *, count(*) OVER (PARTITION BY word) AS sessions FROM w)
+"""
+
+
+def search_index(index: DataFrame, text: str, k: int = 10) -> DataFrame:
+    """The ``k`` sessions that best match the words of ``text``: all words count, by their weight.
+
+    Only the parts of the index that can hold one of the words are read.
+    """
+    words_asked = sorted(set(re.findall(WORD_PATTERN, text.lower())))
+    found = index.filter(F.col("word").isin(words_asked)).groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("words"), F.sum("weight").alias("score"), F.min("first_line").alias("first_line"))
+    return found.orderBy(F.desc("words"), F.desc("score"), "session_id").limit(k)
+
+
 # Streams -------------------------------------------------------------------------------------------
 
 PREFIX_SCHEMA = StructType.fromJson({"type": "struct", "fields": [

@@ -47,7 +47,11 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str,
               .option("startingOffsets", starting_offsets))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    raw = reader.load()
+    return topic_rows(reader.load())
+
+
+def topic_rows(raw: DataFrame) -> DataFrame:
+    """The connector's columns as ``(record_id, kafka_partition, arrival_ts, value)``."""
     return raw.select(
         (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("record_id"),
         F.col("partition").alias("kafka_partition"),

@@ -19,6 +19,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eddy.functions.timecols import window_number
 from eddy.streaming.current import CurrentTable
 
 ROWS = "source string, record_id bigint, window bigint, passed bigint, name string, value bigint"
@@ -26,11 +27,6 @@ ROWS = "source string, record_id bigint, window bigint, passed bigint, name stri
 _BLOCK_BITS = 16
 
 
-def window_number(ms: Column, size_ms: int) -> Column:
-    """The number of the epoch-aligned window holding ``ms``, for any 64-bit time."""
-    return F.floor(ms.cast("decimal(19,0)") / size_ms).cast("bigint")
-
-
 def with_windows(rows: DataFrame, size_ms: int) -> DataFrame:
     """``(source, record_id, ms, name, value)`` with the row's window and the last one whose end it passes."""
     window = window_number(F.col("ms"), size_ms)
