@@ -279,7 +279,7 @@ def category_recommendations(spark: SparkSession, root: str, k: int = 5, neighbo
                                    window_number(F.col("timestampin"), 60 * MINUTE_MS).alias("hour"))
     hour = Window.partitionBy("user_id", "hour")
     pairs = c.withColumn("before", F.lag("category_id").over(hour.orderBy("timestampin", "record_id"))).withColumn(
-        "weight", F.col("interest") / F.sqrt(F.count(F.lit(1)).over(hour))).filter("before <> category_id")
+        "weight", F.col("interest") / F.sqrt(F.count(F.lit(1)).over(hour))).filter("before <> category_id AND weight > 0")
     follows = pairs.groupBy("before", "category_id").agg(F.sum("weight").alias("weight"))
     best = top_k_per_group(follows, ["before"], neighbours, [F.desc("weight"), F.asc("category_id")])
     shares = best.withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy("before"))).select("before", F.col("category_id").alias("next"), "share")

@@ -41,7 +41,7 @@ def test_recommendations_follow_what_others_do_next(spark, tmp_path):
     # phones are followed by cases and cases by chargers; one very busy user only looks at shoes and hats
     rows = [(f"u{u}", category, behavior, 3600 * u + i) for u in range(20) for i, (category, behavior) in enumerate(
         [("phone", "pv"), ("case", "buy"), ("charger", "cart")])]
-    rows += [("busy", ["shoe", "hat"][i % 2], "pv", i) for i in range(400)] + [("new", "phone", "pv", 5), ("lost", "book", "pv", 5)]
+    rows += [("busy", ["shoe", "hat"][i % 2], "pv", i) for i in range(400)] + [("new", "phone", "pv", 5), ("lost", "book", "pv", 5), ("new", "x", "other", 6), ("new", "phone", "other", 7)]
     root = write(spark, tmp_path, "click_log", [f"{user} 1 {category} {behavior} {t}" for user, category, behavior, t in rows])
     found = category_recommendations(spark, root, k=2).collect()
     by_user = {}
