@@ -351,7 +351,8 @@ def upsert_rows(current: DataFrame, updates: DataFrame, keys: list[str]) -> Data
 
 
 def page_view_upsert(spark: SparkSession, root: str, read_store: Callable[[], DataFrame] | None = None,
-                     upsert: Callable[[DataFrame], None] | None = None, work_dir: str | None = None) -> DataFrame:
+                     upsert: Callable[[DataFrame], None] | None = None, work_dir: str | None = None,
+                     source: DataFrame | None = None) -> DataFrame:
     """The page-view table after this run's page views are upserted into it.
 
     With ``upsert`` and ``read_store`` (the database table, written in place),
@@ -359,9 +360,9 @@ def page_view_upsert(spark: SparkSession, root: str, read_store: Callable[[], Da
     Without them the merge is computed from the stored rows in ``pv_store``.
     """
     if upsert is not None and read_store is not None:
-        user_page_views(spark, root, upsert=upsert, work_dir=work_dir)
+        user_page_views(spark, root, upsert=upsert, work_dir=work_dir, source=source)
         return read_store().select("pvtime", "user_id", "pvcount")
-    views = user_page_views(spark, root, work_dir=work_dir).withColumnRenamed("userId", "user_id")
+    views = user_page_views(spark, root, work_dir=work_dir, source=source).withColumnRenamed("userId", "user_id")
     return upsert_rows(table(spark, root, "pv_store"), views, ["pvtime", "user_id"])
 
 

@@ -9,16 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from eddy.operators.routing import keep_even, merge_typed, pick_route, pick_routes, square, with_routes
 from eddy.plans.common import job_folder, stream, sub, table
-from eddy.streaming.batches import Output, read_committed, run_to_completion
-
-
-def _schema(*fields: tuple[str, str]) -> StructType:
-    return StructType.fromJson({"type": "struct", "fields": [
-        {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in fields]})
+from eddy.streaming.batches import run_to_files
 
 
 def even_squares(spark: SparkSession, root: str) -> DataFrame:
@@ -28,41 +22,42 @@ def even_squares(spark: SparkSession, root: str) -> DataFrame:
 
 EVEN_SQUARES_SQL = "SELECT tick_id, n * n AS n FROM counter_ticks WHERE n % 2 = 0"
 
-TICK_SCHEMA = _schema(("tick_id", "long"), ("n", "long"))
+def _ticks(spark: SparkSession, root: str, source: DataFrame | None) -> DataFrame:
+    return (source if source is not None else stream(spark, root, "counter_ticks")).select("tick_id", "n")
+
+
+def _shown(rows: DataFrame, console_rows: int) -> DataFrame:
+    if console_rows:
+        rows.show(console_rows, truncate=False)
+    return rows
 
 
-def stream_filter_to_files(spark: SparkSession, root: str, work_dir: str | None = None,
-                           console_rows: int = 20) -> DataFrame:
-    """Keep even values from all counter tasks as a stream; write each as a text line, print, and keep the rows.
+def stream_filter_to_files(spark: SparkSession, root: str, work_dir: str | None = None, console_rows: int = 20,
+                           source: DataFrame | None = None) -> DataFrame:
+    """Keep even values from all counter tasks as a stream; write each as a text line to ``lines``, print, and keep the rows.
 
-    Outputs are committed once per micro-batch, so a restart from the
-    checkpoint neither loses nor repeats written values.
+    A restart from the checkpoint neither loses nor repeats written values.
     """
     folder = job_folder(spark, "stream_filter_to_files", work_dir)
-    evens = keep_even(stream(spark, root, "counter_ticks").select("tick_id", "n"))
-    outputs = [Output("lines", fmt="text", project=lambda b: b.select(F.col("n").cast("string").alias("value"))),
-               Output("ticks")]
-    run_to_completion(evens, sub(folder, "out"), outputs, sub(folder, "checkpoint"), console_rows=console_rows)
-    return read_committed(spark, sub(folder, "out"), "ticks", TICK_SCHEMA)
+    evens = keep_even(_ticks(spark, root, source))
+    run_to_files({"lines": evens.select(F.col("n").cast("string").alias("value")), "ticks": evens}, sub(folder, "out"), sub(folder, "checkpoint"), {"lines": "text"})
+    return _shown(spark.read.schema(evens.schema).parquet(sub(folder, "out/ticks")), console_rows)
 
 
 STREAM_FILTER_TO_FILES_SQL = "SELECT tick_id, n FROM counter_ticks WHERE n % 2 = 0"
 
-ROUTED_SCHEMA = _schema(("tick_id", "long"), ("route", "string"), ("n", "long"))
-
 
 def routed(df: DataFrame) -> DataFrame:
     """Ticks with their route labels (``even`` or ``odd``)."""
     return with_routes(df.select("tick_id", "n"))
 
 
-def stream_route(spark: SparkSession, root: str, work_dir: str | None = None, console_rows: int = 20) -> DataFrame:
+def stream_route(spark: SparkSession, root: str, work_dir: str | None = None, console_rows: int = 20, source: DataFrame | None = None) -> DataFrame:
     """Label every streamed tick with its route, printed to the console and kept."""
     folder = job_folder(spark, "stream_route", work_dir)
-    labelled = routed(stream(spark, root, "counter_ticks")).select("tick_id", F.col("routes")[0].alias("route"), "n")
-    run_to_completion(labelled, sub(folder, "out"), [Output("routed")], sub(folder, "checkpoint"),
-                      console_rows=console_rows)
-    return read_committed(spark, sub(folder, "out"), "routed", ROUTED_SCHEMA)
+    labelled = routed(_ticks(spark, root, source)).select("tick_id", F.col("routes")[0].alias("route"), "n")
+    run_to_files({"routed": labelled}, sub(folder, "out"), sub(folder, "checkpoint"))
+    return _shown(spark.read.schema(labelled.schema).parquet(sub(folder, "out/routed")), console_rows)
 
 
 STREAM_ROUTE_SQL = "SELECT tick_id, CASE WHEN n % 2 = 0 THEN 'even' ELSE 'odd' END AS route, n FROM counter_ticks"
@@ -84,19 +79,15 @@ def route_union(spark: SparkSession, root: str, labels: tuple[str, ...] = ("odd"
 
 ROUTE_UNION_SQL = STREAM_ROUTE_SQL
 
-MERGED_SCHEMA = _schema(("side", "string"), ("tick_id", "long"), ("num", "long"), ("text", "string"))
-
-
-def stream_merge(spark: SparkSession, root: str, work_dir: str | None = None, console_rows: int = 20) -> DataFrame:
-    """Merge a number stream and a text stream of the same ticks, each side mapped separately."""
+def stream_merge(spark: SparkSession, root: str, work_dir: str | None = None, console_rows: int = 20, numbers: DataFrame | None = None,
+                 texts: DataFrame | None = None) -> DataFrame:
+    """Merge a number stream and a text stream of counter ticks, each side mapped separately."""
     folder = job_folder(spark, "stream_merge", work_dir)
-    numbers = stream(spark, root, "counter_ticks").select("tick_id", F.col("n").alias("num"))
-    texts = stream(spark, root, "counter_ticks").select(
-        "tick_id", F.concat(F.lit("str_"), F.col("n").cast("string")).alias("text"))
-    merged = merge_typed(numbers, "num", texts, "text").select("side", "tick_id", "num", "text")
-    run_to_completion(merged, sub(folder, "out"), [Output("merged")], sub(folder, "checkpoint"),
-                      console_rows=console_rows)
-    return read_committed(spark, sub(folder, "out"), "merged", MERGED_SCHEMA)
+    left = _ticks(spark, root, numbers).select("tick_id", F.col("n").alias("num"))
+    right = _ticks(spark, root, texts).select("tick_id", F.concat(F.lit("str_"), F.col("n").cast("string")).alias("text"))
+    merged = merge_typed(left, "num", right, "text").select("side", "tick_id", "num", "text")
+    run_to_files({"merged": merged}, sub(folder, "out"), sub(folder, "checkpoint"))
+    return _shown(spark.read.schema(merged.schema).parquet(sub(folder, "out/merged")), console_rows)
 
 
 STREAM_MERGE_SQL = """

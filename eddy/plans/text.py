@@ -23,7 +23,7 @@ from eddy.plans.common import checkpointed, job_folder, stream, sub, table
 from eddy.plans.sql_common import WORDS_SQL, java_split_sql
 from eddy.sinks.files import delimited_line, write_lines, write_lines_counted
 from eddy.sinks.lists import push_to_lists
-from eddy.streaming.batches import Output, read_committed, run_to_completion
+from eddy.streaming.batches import Output, read_committed, run_to_completion, run_to_files
 from eddy.streaming.current import CurrentTable
 from eddy.streaming.stateful import counts_with_carry, expand_counts, new_counts_output
 from eddy.streaming.totals import totals_output
@@ -168,17 +168,15 @@ def search_index(index: DataFrame, text: str, k: int = 10) -> DataFrame:
 
 # Streams -------------------------------------------------------------------------------------------
 
-PREFIX_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "value", "type": "string", "nullable": True, "metadata": {}}]})
-
-
-def stream_prefix(spark: SparkSession, root: str, work_dir: str | None = None, console_rows: int = 20) -> DataFrame:
+def stream_prefix(spark: SparkSession, root: str, work_dir: str | None = None, console_rows: int = 20, source: DataFrame | None = None) -> DataFrame:
     """Stream the lines with the prefix ``testCollection_``; printed to the console and kept."""
     folder = job_folder(spark, "stream_prefix", work_dir)
-    prefixed = with_prefix(stream(spark, root, "text_lines"), "line", "testCollection_")
-    run_to_completion(prefixed, sub(folder, "out"), [Output("values")], sub(folder, "checkpoint"),
-                      console_rows=console_rows)
-    return read_committed(spark, sub(folder, "out"), "values", PREFIX_SCHEMA)
+    prefixed = with_prefix(source if source is not None else stream(spark, root, "text_lines"), "line", "testCollection_")
+    run_to_files({"values": prefixed}, sub(folder, "out"), sub(folder, "checkpoint"))
+    values = spark.read.schema(prefixed.schema).parquet(sub(folder, "out/values"))
+    if console_rows:
+        values.show(console_rows, truncate=False)
+    return values
 
 
 STREAM_PREFIX_SQL = "SELECT 'testCollection_' || line AS value FROM text_lines"
@@ -189,10 +187,10 @@ LIST_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
 
 
 def stream_list_push(spark: SparkSession, root: str, client_factory, list_key: str = "l_words",
-                     work_dir: str | None = None) -> DataFrame:
+                     work_dir: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Push every streamed line onto the list ``list_key`` (at least once) and return the pushed entries."""
     folder = job_folder(spark, "stream_list_push", work_dir)
-    entries = keyed(stream(spark, root, "text_lines"), list_key, "line")
+    entries = keyed(source if source is not None else stream(spark, root, "text_lines"), list_key, "line")
     push = Output("pushed", action=lambda batch: push_to_lists(batch, client_factory))
     run_to_completion(entries, sub(folder, "out"), [push], sub(folder, "checkpoint"))
     return read_committed(spark, sub(folder, "out"), "pushed", LIST_SCHEMA)

@@ -11,8 +11,12 @@ from pyspark.sql.types import StructType
 
 from eddy.operators.ingest import recognise
 from eddy.plans.common import job_folder, stream, sub
+from eddy.plans.readings import publish_readings
 from eddy.plans.replays import EVERY
 from eddy.plans.sql_common import VALID_CLICKS_SQL, VALID_MESSAGES_SQL, VALID_READINGS_SQL
+from eddy.plans.text import tumbling_word_count
+from eddy.sinks.topics import publish_to_topic
+from eddy.sources.streams import read_socket_stream, read_topic_stream
 from eddy.streaming.batches import Output, catch_up, read_committed, run_batches
 
 _ID = "source string, record_id bigint, arrival_ts timestamp"
@@ -59,6 +63,21 @@ def mixed_topic_ingest(spark: SparkSession, root: str, work_dir: str | None = No
                                           for kind, (_, time, who) in TABLES.items()])
 
 
+def follow_topic(spark: SparkSession, servers: str, topic: str, folder: str) -> StreamingQuery:
+    """Land a live Kafka topic in the tables below ``folder`` until stopped."""
+    return start_mixed_ingest(read_topic_stream(spark, servers, topic, "earliest").withColumn("source", F.lit(topic)), folder)
+
+
+def count_socket_words(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Words per 5 seconds of the lines that a TCP socket has sent so far."""
+    return tumbling_word_count(spark, "", source=read_socket_stream(spark, host, port))
+
+
+def publish_readings_to_topic(spark: SparkSession, root: str, servers: str, topic: str) -> DataFrame:
+    """Send all valid readings to a Kafka topic; returns the payloads."""
+    return publish_readings(spark, root, lambda payloads: publish_to_topic(payloads, servers, topic))
+
+
 MIXED_TOPIC_INGEST_SQL = f"""
 WITH topic AS (SELECT 'click_log' AS source, record_id AS id, 'c' || record_id AS record_id, arrival_ts, value FROM click_log
                UNION ALL SELECT 'host_readings', record_id, 'h' || record_id, arrival_ts, value FROM host_readings

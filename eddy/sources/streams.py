@@ -68,4 +68,9 @@ def read_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """
     raw = (spark.readStream.format("socket").option("host", host).option("port", port)
            .option("includeTimestamp", "true").load())
+    return socket_rows(raw)
+
+
+def socket_rows(raw: DataFrame) -> DataFrame:
+    """The socket source's columns as ``(arrival_ts, line)``."""
     return raw.select(F.col("timestamp").alias("arrival_ts"), F.col("value").alias("line"))

@@ -132,6 +132,21 @@ def catch_up(query: StreamingQuery) -> None:
         query.stop()
 
 
+def run_to_files(streams: dict[str, DataFrame], folder: str, checkpoints: str, formats: dict[str, str] | None = None,
+                 every: str | None = None) -> None:
+    """Write each stream to its own folder with Spark's file sink, which neither loses nor repeats rows.
+
+    Everything available is processed, in batches ``every`` so often if given.  Readers of
+    the folders see finished batches only.
+    """
+    queries = []
+    for name, stream in streams.items():
+        writer = stream.writeStream.format((formats or {}).get(name, "parquet")).option("checkpointLocation", os.path.join(checkpoints, name))
+        queries.append(writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start(os.path.join(folder, name)))
+    for query in queries:
+        catch_up(query)
+
+
 def read_committed(spark: SparkSession, root: str, name: str, schema: StructType, fmt: str = "parquet",
                    keep_batch: bool = False) -> DataFrame:
     """Rows of output ``name`` from committed batches only."""

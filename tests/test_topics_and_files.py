@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eddy.plans import seasons, text, topics
-from eddy.sources.streams import topic_rows
+from eddy.plans import counters, seasons, text, topics
+from eddy.sinks.topics import messages_of
+from eddy.sources.streams import socket_rows, topic_rows
 from eddy.sources.tables import read_whole_lines
 
 TOPIC = "source string, record_id bigint, arrival_ts timestamp, value string"
@@ -31,6 +32,21 @@ def test_columns_of_the_topic_connector_are_mapped(spark):
     assert (row["record_id"], row["kafka_partition"], row["value"], row["arrival_ts"].year) == ((3 << 40) + 17, 3, "x,y", 2024)
 
 
+def test_columns_of_sockets_and_published_messages_are_mapped(spark):
+    lines = socket_rows(spark.createDataFrame([("a b",)], "value string").withColumn("timestamp", F.lit("2024-03-05").cast("timestamp")))
+    assert [tuple(r) for r in lines.select("line", F.year("arrival_ts")).collect()] == [("a b", 2024)]
+    assert [tuple(r) for r in messages_of(spark.createDataFrame([(1, 5)], "id int, free bigint"), "free").collect()] == [("5",)]
+
+
+def test_filtered_values_are_written_once_across_restarts(spark, tmp_path):
+    source, work = str(tmp_path / "ticks"), str(tmp_path / "work")
+    for ticks in ([(1, 2), (2, 3)], [(3, 4)], []):
+        spark.createDataFrame(ticks, "tick_id bigint, n bigint").write.mode("append").parquet(source)
+        found = counters.stream_filter_to_files(spark, "", work, 0, spark.readStream.schema("tick_id bigint, n bigint").parquet(source))
+    assert sorted(map(tuple, found.collect())) == [(1, 2), (3, 4)]
+    assert sorted(r[0] for r in spark.read.text(f"{work}/out/lines").collect()) == ["2", "4"]
+
+
 #: Made-up season lines: season, player, games, games started and five numbers per game.
 LINE = "13-14,{},{},1,1,1,1,1,{}"
 
