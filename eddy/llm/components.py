@@ -1,11 +1,11 @@
-"""Connected components of a graph given as a table of links."""
+"""Connected components of a graph given as a table of links, and tables kept between steps."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.session import work_root
+from eddy.session import new_work_dir, work_root
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -41,3 +41,33 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             F.struct(F.col("next").alias("high"), F.col("best").alias("low")),
             F.struct(F.col("node").alias("high"), F.col("best").alias("low")))).alias("x"))
             .select("x.*").filter("high != low").distinct())
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` read back from a table written to the shared work folder, which takes less room than a checkpoint."""
+    path = new_work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Bits of the filter of ``likely_among``, in blocks of 32,768.
+_FILTER_BLOCKS = 256
+
+
+def likely_among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is a value of ``wanted``'s only column, and some others.
+
+    Tells them by a bitmap of one megabyte, whatever the number of values, before rows are
+    shuffled for a join.  The more values there are, the more other rows stay; none is lost.
+    """
+    def slot(value: str) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(_FILTER_BLOCKS << 15)).cast("int")
+
+    low = (1 << 15) - 1
+    marks = wanted.toDF("_value").select(slot("_value").alias("_slot")).groupBy(F.shiftright("_slot", 15).alias("_block")).agg(
+        F.bitmap_construct_agg(F.col("_slot").bitwiseAND(F.lit(low))).alias("_bits"))
+    bit = F.col("_slot").bitwiseAND(F.lit(low))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    mask = F.element_at(F.lit([1 << i for i in range(8)]), bit.bitwiseAND(F.lit(7)) + 1)
+    keyed = rows.withColumn("_slot", slot(column)).withColumn("_block", F.shiftright("_slot", 15))
+    return keyed.join(F.broadcast(marks), "_block").filter(byte.bitwiseAND(mask) > 0).select(*rows.columns)

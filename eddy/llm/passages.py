@@ -10,8 +10,8 @@ over which the minimum of a sliding window stays the same.
 Windows with equal minima are joined with the earliest of them where their reaches
 overlap by a passage.  Pairs of documents with such overlaps under enough hash
 functions are then compared shingle by shingle.  Windows for which this finds no
-passage are compared again, each time with the earliest one left that has the same
-minimum, until none is left.
+passage are compared again, with the earliest one of the same minimum that also has
+the same pieces of text near the start and the end of a passage.
 """
 
 from __future__ import annotations
@@ -24,12 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.llm.batches import chunks, hash_words, mix
-from eddy.llm.components import checkpointed
+from eddy.llm.components import likely_among, stored
 
 SHINGLE_WORDS = 5
 MIN_WORDS = 50
 SIMILARITY = 0.8
 HASHES, ENOUGH_HASHES = 5, 2
+#: Bits for how far a window reaches to either side of its minimum, and for the number of the hash function.
+_REACH_BITS, _NUMBER_BITS = 14, 3
 #: How far insertions may shift two passages against each other.
 _SHIFT = 8
 
@@ -108,6 +110,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     part; rows that share an id are compared with other ids only.
     """
     id_type, least = docs.schema[id_col].dataType.simpleString(), min_words - SHINGLE_WORDS + 1
+    if least > 1 << _REACH_BITS:
+        raise ValueError(f"passages have at most {(1 << _REACH_BITS) + SHINGLE_WORDS - 1} words")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).filter("id IS NOT NULL AND text IS NOT NULL")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,33 +121,44 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 hashed = mix(hashes + np.uint64(number + 1))
                 place, low, high = compact_windows(hashed, begin, least)
                 text = np.searchsorted(begin, place, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashed[place].view(np.int64)), pa.array(np.full(len(place), number, np.int8)), batch.column(0).take(pa.array(text)),
-                     *(pa.array((x - begin[text]).astype(np.int32)) for x in (place, low, high))], ["key", "number", "id", "place", "low", "high"])
-
-    found = texts.mapInArrow(windows, f"key bigint, number tinyint, id {id_type}, place int, low int, high int")
-    same_key = Window.partitionBy("key", "number")
-    shared = checkpointed(found.withColumn("first", F.min(F.struct("id", "place", "low", "high")).over(same_key)).withColumn("last_id", F.max("id").over(same_key))
-                          .filter((F.col("last_id") != F.col("first.id")) & ((F.col("id") != F.col("first.id")) | (F.col("place") != F.col("first.place")))).drop("last_id"))
+                # one number for all of a window, as most windows are shuffled only to find that they are alone
+                at = ((place - begin[text] << _REACH_BITS | place - low) << _REACH_BITS | high - place) << _NUMBER_BITS | number
+                yield pa.RecordBatch.from_arrays([pa.array(hashed[place].view(np.int64)), batch.column(0).take(pa.array(text)), pa.array(at)], ["key", "id", "at"])
+
+    def unpacked(at: str) -> dict[str, Column]:
+        def part(shift: int) -> Column:
+            return F.shiftright(at, _NUMBER_BITS + shift).bitwiseAND(F.lit((1 << _REACH_BITS) - 1))
+
+        place = F.shiftright(at, _NUMBER_BITS + 2 * _REACH_BITS)
+        return {"place": place.cast("int"), "low": (place - part(_REACH_BITS)).cast("int"), "high": (place + part(0)).cast("int")}
+
+    found = texts.mapInArrow(windows, f"key bigint, id {id_type}, at bigint")
+    same_key = Window.partitionBy("key")
+    packed = stored(found.withColumn("first", F.min(F.struct("id", "at")).over(same_key)).withColumn("last_id", F.max("id").over(same_key))
+                    .filter((F.col("last_id") != F.col("first.id")) & ((F.col("id") != F.col("first.id")) | (F.col("at") != F.col("first.at"))))
+                    .select("key", "id", "at", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at")))
+    number = F.col("at").bitwiseAND(F.lit((1 << _NUMBER_BITS) - 1)).cast("tinyint")
+    first = F.struct(F.col("first_id").alias("id"), *[column.alias(name) for name, column in unpacked("first_at").items()])
+    shared = packed.select("key", number.alias("number"), "id", *[column.alias(name) for name, column in unpacked("at").items()], first.alias("first"))
     later, repeats = shared.filter(F.col("id") != F.col("first.id")), shared.filter(F.col("id") == F.col("first.id"))
     shift = F.col("place") - F.col("first.place")
     close = (later.select("id", F.col("first.id").alias("source_id"), "number", shift.alias("shift"), F.greatest("low", F.col("first.low") + shift).alias("low"),
                           F.least("high", F.col("first.high") + shift).alias("high"))
              .filter(F.col("high") - F.col("low") + 1 >= least))
-    pairs = checkpointed(_alignments(close, F.size(F.collect_set("number")).alias("numbers")).filter(F.col("numbers") >= ENOUGH_HASHES).drop("numbers"))
-    passages = checkpointed(_compare(pairs, texts, id_type, least))
+    pairs = stored(_alignments(close, F.size(F.collect_set("number")).alias("numbers")).filter(F.col("numbers") >= ENOUGH_HASHES).drop("numbers"))
+    passages = stored(_compare(pairs, texts, id_type, least))
 
     # windows whose minimum is in none of these passages are compared among each other
     inside = F.exists("passages", lambda p: F.col("place").between(p["start"], p["start"] + p["length"] - SHINGLE_WORDS))
     failed = later.withColumn("source_id", F.col("first.id")).join(passages, ["id", "source_id"], "left").filter(~F.coalesce(inside, F.lit(False)))
     sources = failed.groupBy("key", "number").agg(F.first("first").alias("first")).select("key", "number", "first.*")
     left = failed.select(sources.columns).unionByName(sources).unionByName(repeats.select(sources.columns))
-    more = checkpointed(_matches(left, texts, id_type, least))
+    more = stored(_matches(left, texts, id_type, least))
     if more.isEmpty():
         return passages.withColumnRenamed("id", id_col)
     again = more.select("id", "source_id").distinct()
     before = pairs.join(again, ["id", "source_id"], "left_semi").withColumn("shift", F.explode("shifts"))
-    whole = checkpointed(_alignments(more.unionByName(before.select(more.columns))))
+    whole = stored(_alignments(more.unionByName(before.select(more.columns))))
     return passages.join(again, ["id", "source_id"], "left_anti").unionByName(_compare(whole, texts, id_type, least)).withColumnRenamed("id", id_col)
 
 
@@ -169,24 +184,42 @@ def similar(own: np.ndarray, source: np.ndarray, least: int) -> np.ndarray:
     return (total[:, least:] - total[:, :-least] >= needed).any(axis=1)
 
 
-def match_rounds(group: np.ndarray, ids: np.ndarray, around: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+def match_ends(group: np.ndarray, ids: np.ndarray, around: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows that share a passage with an earlier row of their group, and that row.
 
-    Rows are sorted by group and id.  In every round the first row left in each group
-    is compared with all others there; it and those that match it then leave.
+    Rows are sorted by group and id.  A changed word leaves at least three of four short
+    pieces of a passage as they were, spread from its start to its end.  So each row is
+    compared with the earliest that has two such pieces far apart at the same places; rows
+    that merely share a line shorter than a passage are not compared with each other.
     """
-    left, own, source = np.arange(len(group)), [], []
-    while len(left):
-        new = np.append(True, group[left[1:]] != group[left[:-1]])
-        first = left[np.flatnonzero(new)][np.cumsum(new) - 1]
-        matched = np.zeros(len(left), bool)
-        others = np.flatnonzero(ids[left] != ids[first])
-        for part in np.array_split(others, len(others) // 4096 + 1):
-            matched[part] = similar(around[left[part]], around[first[part]], least)
-        own.append(left[matched])
-        source.append(first[matched])
-        left = left[~(new | matched)]
-    return np.concatenate(own or [left]), np.concatenate(source or [left])
+    size = min(6, least // 4)
+    last = least - size
+    pieces, empty = np.zeros((len(around), around.shape[1] - size + 1), np.uint64), np.zeros((len(around), around.shape[1] - size + 1), bool)
+    for i in range(size):
+        part = around[:, i:i + pieces.shape[1]]
+        pieces += part.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 64))
+        empty |= part == 0
+    left, own, source, tried = np.arange(len(group)), [], [], np.full(len(group), -1)
+    groups = mix(group.astype(np.uint64) + np.uint64(1))
+    for ends in ((0, last), (0, 2 * last // 3), (last // 3, last)):
+        for start in range(least):
+            one, other = start + ends[0], start + ends[1]
+            rows = left[~(empty[left, one] | empty[left, other])]
+            keys = groups[rows] + mix(pieces[rows, one]) + np.uint64(3) * mix(pieces[rows, other])
+            order = np.argsort(keys, kind="stable")
+            keys, rows = keys[order], rows[order]
+            new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+            first = rows[np.flatnonzero(new)][np.cumsum(new) - 1] if len(rows) else rows
+            asked = np.flatnonzero((ids[rows] != ids[first]) & (tried[rows] != first))
+            rows, first = rows[asked], first[asked]
+            tried[rows] = first
+            found = [similar(around[rows[i:i + 4096]], around[first[i:i + 4096]], least) for i in range(0, len(rows), 4096)]
+            if found:
+                matched = np.concatenate(found)
+                own.append(rows[matched])
+                source.append(first[matched])
+                left = np.setdiff1d(left, rows[matched], assume_unique=True)
+    return np.concatenate(own or [left[:0]]), np.concatenate(source or [left[:0]])
 
 
 def _matches(windows: DataFrame, texts: DataFrame, id_type: str, least: int) -> DataFrame:
@@ -210,7 +243,7 @@ def _matches(windows: DataFrame, texts: DataFrame, id_type: str, least: int) ->
                                                  ["key", "number", "id", "place", "around"])
 
     listed = windows.groupBy("id").agg(F.collect_list(F.struct("key", "number", "place", "low", "high")).alias("windows"))
-    grouped = texts.join(listed, "id").select("id", "text", "windows").mapInArrow(
+    grouped = likely_among(texts, "id", windows.select("id")).join(listed, "id").select("id", "text", "windows").mapInArrow(
         surround, f"key bigint, number tinyint, id {id_type}, place int, around binary").groupBy("key", "number").agg(
         F.sort_array(F.collect_list(F.struct("id", "place", "around"))).alias("rows")).select("rows")
 
@@ -220,7 +253,7 @@ def _matches(windows: DataFrame, texts: DataFrame, id_type: str, least: int) ->
             ids, place, around = batch.column(0).flatten().flatten()
             codes = np.asarray(ids.dictionary_encode().indices)
             around = np.frombuffer(b"".join(around.to_pylist()), np.uint16).reshape(-1, width)
-            own, source = match_rounds(group, codes, around, least)
+            own, source = match_ends(group, codes, around, least)
             place = np.asarray(place)
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(own)), ids.take(pa.array(source)), pa.array(place[own] - place[source]),
                                               pa.array(place[own] - least + 1), pa.array(place[own] + least - 1)], ["id", "source_id", "shift", "low", "high"])
@@ -242,7 +275,7 @@ def _compare(pairs: DataFrame, texts: DataFrame, id_type: str, least: int) -> Da
                      for b, e, low, high in zip(begin[:-1], begin[1:], batch.column(3).to_pylist(), batch.column(4).to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(parts, pa.binary())], ["id", "source_id", "own", "part"])
 
-    parts = sides.join(texts.withColumnRenamed("id", "of"), "of").select("id", "source_id", "own", "low", "high", "text").mapInArrow(
+    parts = sides.join(likely_among(texts.withColumnRenamed("id", "of"), "of", sides.select("of")), "of").select("id", "source_id", "own", "low", "high", "text").mapInArrow(
         cut, f"id {id_type}, source_id {id_type}, own boolean, part binary")
     both = parts.groupBy("id", "source_id").agg(F.max(F.when(F.col("own"), F.col("part"))).alias("part"),
                                                 F.max(F.when(~F.col("own"), F.col("part"))).alias("source_part"))
