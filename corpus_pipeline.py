@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm import mixing, passages, quality, queries, simhash
-from eddy.llm.components import checkpointed
+from eddy.llm.components import stored
 from eddy.session import new_work_dir
 from eddy.sources.tables import read_table
 
 
-#: Names each row, as document ids may be null or repeat.  Its order is that of the ids, null ones last.
-ROW = "row_key"
+#: Names each row, as document ids may be null or repeat.
+ROW = "pipeline_row"
 #: The quality rules leave next to no poor documents to repeat, so none are asked for.
 TARGET_SHARES = {"clean": 1.0, "poor": 0.0, "toxic": 0.0}
 
@@ -25,7 +25,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with a unique key for every row, written so that all readers see the same one."""
     if ROW in docs.columns:
         return docs
-    return checkpointed(docs.orderBy(F.asc_nulls_last("doc_id")).withColumn(ROW, F.monotonically_increasing_id()))
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def by_row(docs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -41,14 +41,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
+    """Keep one document of each group of near-duplicates, the one with the smallest id; a null id counts as the largest."""
     docs = keyed(docs)
-    groups = simhash.near_duplicates(docs, ROW)
-    return docs.join(groups.filter(F.col(ROW) == F.col("component_id")).select(ROW), ROW, "left_semi")
+    groups = simhash.near_duplicates(docs, ROW).select(ROW, "component_id").join(docs.select(ROW, "doc_id"), ROW)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
+    return docs.join(groups.groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW)).select(ROW), ROW, "left_semi")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has too."""
+    """Cut passages that a document further up in the table has too."""
     docs = keyed(docs)
     cut = passages.cut_passages(docs, passages.repeated_passages(docs, ROW), ROW)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
