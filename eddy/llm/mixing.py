@@ -28,6 +28,9 @@ MAX_LABELLED = 8192
 MAX_STEPS = 20
 TOLERANCE = 1e-4
 
+#: Texts examined at once; their words take many times as much memory.
+_TEXT_BYTES = 1 << 20
+
 
 def _features(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number of words of each text, and its distinct hashed words with the places where each text's begin."""
@@ -53,7 +56,7 @@ def fit_classifier(docs: DataFrame, domains: DataFrame, names: list[str], id_col
               .dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(MAX_LABELLED))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", _TEXT_BYTES):
             _, features, begin = _features(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(features, pa.int32()))],
                                              ["domain", "features"])
@@ -78,7 +81,7 @@ def posteriors(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", tex
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", _TEXT_BYTES):
             counts, features, begin = _features(batch.column(1))
             sums = np.vstack([np.zeros(table.shape[1]), np.cumsum(table[features], axis=0, dtype=np.float64)])
             found = _softmax(sums[begin[1:]] - sums[begin[:-1]] + table[-1])
