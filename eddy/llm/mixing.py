@@ -27,7 +27,6 @@ FEATURES = 1 << 18
 MAX_LABELLED = 8192
 MAX_STEPS = 20
 TOLERANCE = 1e-4
-
 #: Texts examined at once; their words take many times as much memory.
 _TEXT_BYTES = 1 << 20
 
