@@ -263,7 +263,7 @@ FROM s GROUP BY category_id
 INTEREST = {"pv": 1.0, "fav": 2.0, "cart": 3.0, "buy": 4.0}
 
 
-def category_recommendations(spark: SparkSession, root: str, k: int = 5, neighbours: int = 50) -> DataFrame:
+def category_recommendations(spark: SparkSession, root: str, k: int = 5, neighbours: int = 20) -> DataFrame:
     """The ``k`` categories that each user is most likely to want next: ``(user_id, rank, category_id, score, learned)``.
 
     What follows what is learned from pairs of different categories that a user clicks one
