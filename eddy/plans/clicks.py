@@ -283,11 +283,12 @@ def category_recommendations(spark: SparkSession, root: str, k: int = 5, neighbo
     follows = pairs.groupBy("before", "category_id").agg(F.sum("weight").alias("weight"))
     best = top_k_per_group(follows, ["before"], neighbours, [F.desc("weight"), F.asc("category_id")])
     shares = best.withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy("before"))).select("before", F.col("category_id").alias("next"), "share")
-    tastes = c.groupBy("user_id", "category_id").agg(F.log1p(F.sum("interest")).alias("taste"))
+    interests = checkpointed(c.groupBy("user_id", "category_id").agg(F.sum("interest").alias("interest")))
+    tastes = interests.select("user_id", "category_id", F.log1p("interest").alias("taste"))
     scored = tastes.join(shares, tastes.category_id == shares.before).groupBy("user_id", F.col("next").alias("category_id")).agg(
         F.sum(F.col("taste") * F.col("share")).alias("score")).filter("score > 0")
     learned = top_k_per_group(scored, ["user_id"], k, [F.desc("score"), F.asc("category_id")])
-    wanted = c.groupBy("category_id").agg(F.sum("interest").alias("score")).orderBy(F.desc("score"), "category_id").limit(2 * k)
+    wanted = interests.groupBy("category_id").agg(F.sum("interest").alias("score")).orderBy(F.desc("score"), "category_id").limit(2 * k)
     popular = [row[0] for row in wanted.collect()]
     found = learned.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "category_id", "score"))).alias("found"))
     every = tastes.select("user_id").distinct().join(found, "user_id", "left").withColumn("found", F.coalesce("found", F.array()))
