@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Fixed rules reject texts that are too short or mostly repeat themselves.  Further
-rules compare shares, such as that of symbols, with cutoffs.  A cutoff may be used
-for a stratum of documents (a language, say) only if an exact binomial test on the
-labelled documents there shows that it rejects at most a set share of good ones.
+rules compare shares, such as that of symbols, with cutoffs.  Cutoffs may be used
+for a stratum of documents (a language, say) only if an exact binomial test on
+labelled documents there shows that all of them together reject at most a set share
+of good ones.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.llm.batches import chunks
@@ -23,10 +24,10 @@ from eddy.llm.components import checkpointed
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Largest share of good documents that one rule may reject in a stratum, and the chance that any certificate is wrong.
+#: Largest share of good documents that all rules together may reject in a stratum, and the chance that any certificate is wrong.
 FALSE_REJECTION = 0.02
 ERROR = 0.05
-#: Cutoffs in the order in which they are tested, from lenient to strict.
+#: Cutoffs to choose from, from lenient to strict.
 CUTOFFS = tuple(round(1 - 0.05 * i, 2) for i in range(1, 19)) + (0.08, 0.06, 0.04, 0.03, 0.02)
 _SYMBOLS = str.maketrans("", "", "#*$%&|<>")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks")
@@ -83,44 +84,80 @@ def shares() -> dict[str, Column]:
 
 def certified(rejected: int, good: int, limit: float, error: float) -> bool:
     """Whether so few rejections among good documents would have a chance of at most ``error`` if ``limit`` were exceeded."""
-    if good == 0:
+    if rejected >= limit * good:
         return False
-    k = np.arange(rejected + 1)
-    choose = np.array([math.lgamma(good + 1) - math.lgamma(i + 1) - math.lgamma(good - i + 1) for i in k])
-    return bool(np.exp(choose + k * math.log(limit) + (good - k) * math.log1p(-limit)).sum() <= error)
+    # binomial terms from the largest down; those left out are too small to change the sum
+    k = np.arange(rejected, max(-1, rejected - 100 - int(40 * math.sqrt(limit * good))), -1)
+    top = (math.lgamma(good + 1) - math.lgamma(rejected + 1) - math.lgamma(good - rejected + 1)
+           + rejected * math.log(limit) + (good - rejected) * math.log1p(-limit))
+    ratios = k[:-1] * (1 - limit) / ((good - k[:-1] + 1) * limit)
+    return math.exp(top) * (1 + float(np.cumprod(ratios).sum())) <= error
 
 
-def calibrate(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
-              limit: float = FALSE_REJECTION, error: float = ERROR) -> DataFrame:
-    """``(stratum, rule, cutoff)`` for the cutoffs that may be used, at most one for each stratum and rule.
-
-    Labelled documents that pass the fixed rules are the holdout: 1 marks a good
-    one, anything else but null a bad one.  The error is divided among all strata
-    and rules.  Within a rule cutoffs are tested in a fixed order up to the first
-    failure, which needs no further correction.  Of those certified, the one with
-    the most bad documents rejected beyond the good ones is taken, the more lenient
-    of equals; a rule that would reject no more bad than good ones is not used.
+def propose(holdout: DataFrame, limit: float = FALSE_REJECTION) -> DataFrame:
+    """``(stratum, rule, cutoff, place)``: the most useful cutoff of each rule, and the rules' order by use.
+
+    The cutoff taken is the one with the most bad documents rejected beyond the good
+    ones, the more lenient of equals, among those that reject at most ``limit`` of the
+    good ones.  A rule that would reject no more bad than good ones is left out.
     """
-    rules = shares()
-    strict = F.array(*[F.struct(F.lit(name).alias("rule"), sum((share > c).cast("int") for c in CUTOFFS).alias("passed"))
-                       for name, share in rules.items()])
-    labelled = labels.select(F.col(id_col), F.col(label_col).alias("label")).filter("label IS NOT NULL").dropDuplicates([id_col])
-    counts = checkpointed(measured.filter(~base_failed()).join(labelled, id_col).select("stratum", "label", F.explode(strict).alias("r"))
-                          .groupBy("stratum", F.col("r.rule").alias("rule"), F.col("r.passed").alias("passed"))
-                          .agg(F.sum((F.col("label") == 1).cast("int")).alias("good"), F.sum((F.col("label") != 1).cast("int")).alias("bad")))
-    tests = max(1, counts.select("stratum").distinct().count() * len(rules))
+    levels = F.array(*[F.struct(F.lit(name).alias("rule"), sum((share > c).cast("int") for c in CUTOFFS).alias("passed"))
+                       for name, share in shares().items()])
+    counts = holdout.select("stratum", "good", F.explode(levels).alias("r")).groupBy("stratum", F.col("r.rule").alias("rule"), F.col("r.passed").alias("passed")) \
+        .agg(F.sum(F.col("good").cast("int")).alias("good"), F.sum((~F.col("good")).cast("int")).alias("bad"))
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        best, gain, total = None, 0, int(rows.good.sum())
+        best, gain = None, 0
         for i, cutoff in enumerate(CUTOFFS):
             over = rows[rows.passed >= len(CUTOFFS) - i]
-            if not certified(int(over.good.sum()), total, limit, error / tests):
-                break
-            if over.bad.sum() - over.good.sum() > gain:
+            if over.good.sum() <= limit * rows.good.sum() and over.bad.sum() - over.good.sum() > gain:
                 best, gain = cutoff, over.bad.sum() - over.good.sum()
-        return pd.DataFrame({"stratum": [rows.stratum.iloc[0]], "rule": [rows.rule.iloc[0]], "cutoff": [best]})
+        return pd.DataFrame({"stratum": [rows.stratum.iloc[0]], "rule": [rows.rule.iloc[0]], "cutoff": [best], "gain": [gain]})
+
+    chosen = counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff double, gain bigint").filter("gain > 0")
+    return chosen.select("stratum", "rule", "cutoff", F.row_number().over(Window.partitionBy("stratum").orderBy(F.desc("gain"), "rule")).alias("place"))
+
+
+def failed_rules(cutoffs: str) -> Column:
+    """Names of the rules whose share is above the cutoff in the map column ``cutoffs``; a rule without one never fails."""
+    return F.coalesce(F.array_compact(F.array(*[F.when(share > F.try_element_at(cutoffs, F.lit(name)), F.lit(name)) for name, share in shares().items()])),
+                      F.array().cast("array<string>"))
 
-    return counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff double").filter("cutoff IS NOT NULL")
+
+def calibrate(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
+              limit: float = FALSE_REJECTION, error: float = ERROR) -> DataFrame:
+    """``(stratum, cutoffs)``: the cutoffs that may be used, as a map from rules.
+
+    Labelled documents that pass the fixed rules are the holdout: a document is good
+    if all its labels that are not null are 1.  One half, chosen by a hash of the id,
+    proposes cutoffs and an order of rules.  The other half tests the verdict of the
+    first rule, of the first two together, and so on up to the first failure.  As each
+    of these verdicts includes the one before, and their order does not depend on the
+    second half, only the number of strata needs correction.  All rules together
+    then reject at most ``limit`` of the good documents of every stratum, but for a
+    chance of ``error``.
+    """
+    labelled = labels.filter(F.col(label_col).isNotNull()).groupBy(F.col(id_col)).agg(F.min(F.col(label_col) == 1).alias("good"))
+    holdout = checkpointed(measured.filter(~base_failed()).join(labelled, id_col).withColumn("tests", F.pmod(F.xxhash64(id_col), F.lit(2)) == 1))
+    proposed = checkpointed(propose(holdout.filter("NOT tests"), limit))
+    strata = max(1, proposed.select("stratum").distinct().count())
+    maps = proposed.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"),
+                                           F.map_from_entries(F.collect_list(F.struct("rule", "place"))).alias("places"))
+    # a good document counts against the first verdict that rejects it and all after that
+    first = F.array_min(F.transform(failed_rules("cutoffs"), lambda rule: F.element_at("places", rule)))
+    counts = holdout.filter("tests AND good").join(maps, "stratum").groupBy("stratum", first.alias("place")).count()
+
+    rules = len(shares())
+
+    def prefix(rows: pd.DataFrame) -> pd.DataFrame:
+        rejected, good, passed = rows.dropna().set_index("place")["count"], int(rows["count"].sum()), 0
+        while passed < rules and certified(int(rejected[rejected.index <= passed + 1].sum()), good, limit, error / strata):
+            passed += 1
+        return pd.DataFrame({"stratum": [rows.stratum.iloc[0]], "last": [passed]})
+
+    allowed = counts.groupBy("stratum").applyInPandas(prefix, "stratum string, last int")
+    return proposed.join(allowed, "stratum").filter("place <= last").groupBy("stratum").agg(
+        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 
 
 def base_failed() -> Column:
@@ -131,13 +168,12 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "quality") -> DataFrame:
     """``(id_col, n_words, ..., base_failed, kept, failed_rules)`` for every document.
 
-    A document is kept if it passes the fixed rules and none of its stratum's
+    A document is kept if it passes the fixed rules and exceeds none of its stratum's
     certified cutoffs.  A stratum without enough labels has the fixed rules only.
+    A null text counts as empty and is rejected; a null stratum counts as the empty
+    string.  Repeated rows are judged alike, each with a row of its own.
     """
     measured = checkpointed(measure(docs, id_col, text_col, stratum_col))
-    cutoffs = calibrate(measured, labels, id_col, label_col).groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    failed = F.array_compact(F.array(*[F.when(share > F.try_element_at("cutoffs", F.lit(name)), F.lit(name)) for name, share in shares().items()]))
-    judged = measured.join(cutoffs, "stratum", "left").withColumn("base_failed", base_failed()).withColumn(
-        "failed_rules", F.coalesce(failed, F.array().cast("array<string>")))
+    judged = measured.join(calibrate(measured, labels, id_col, label_col), "stratum", "left").withColumn(
+        "base_failed", base_failed()).withColumn("failed_rules", failed_rules("cutoffs"))
     return judged.select(id_col, *_COUNTS[:5], "base_failed", (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules")
