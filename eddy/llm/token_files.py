@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,13 @@ from eddy.llm.batches import chunks, ragged
 BLOCK_IDS = 8192
 MAX_ID = 1 << 20
 SEGMENT = "part int, segment int, doc_ids array<{0}>, counts array<bigint>, n_ids bigint, blocks array<binary>, checksums array<bigint>"
-_SEGMENT_BYTES = 24 << 20
+#: Text of one segment; its ids and the coder's tables take about 20 times as much memory.
+_SEGMENT_BYTES = 20 << 20
 _SLOTS = 4096
 #: Chances are parts of this; they and the counts of size classes share one coding step.
 _WEIGHTS = 4096
 _CLASSES = 40
+_WORDS_AT_ONCE = 1 << 14
 _REFRESH = 64
 _HALF, _LOW = np.uint64(32), np.uint64((1 << 32) - 1)
 
@@ -110,9 +113,9 @@ class _Range:
 
 def _size_of(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Size class of each id (two for every power of two), its place in the class and the place's number of bits."""
-    value = ids + 2
-    bits = np.frexp(value.astype(np.float64))[1].astype(np.int64) - 2
-    return bits * 2 + (value >> bits) - 2, value & ((1 << bits) - 1), bits
+    value = ids + np.int32(2)
+    bits = (np.frexp(value.astype(np.float32))[1] - 2).astype(np.int32)
+    return (bits * 2 + (value >> bits) - 2).astype(np.int8), value & ((1 << bits) - 1), bits.astype(np.int8)
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
@@ -126,16 +129,17 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     if ids.min() < 0 or ids.max() >= MAX_ID - 2:
         raise ValueError(f"ids must be from 0 to {MAX_ID - 3}")
     blocks, steps = -(-len(ids) // BLOCK_IDS), min(len(ids), BLOCK_IDS)
-    columns = np.zeros(blocks * steps, np.int64)
+    columns = np.zeros(blocks * steps, np.int32)
     columns[:len(ids)] = ids
     size_of, place_of, bits_of = (np.ascontiguousarray(x.reshape(blocks, steps).T) for x in _size_of(columns))
     columns = np.ascontiguousarray(columns.reshape(blocks, steps).T)
     out, used = np.zeros((blocks, steps + 4), ">u4"), np.zeros(blocks, np.int64)
     model, interval = _Predictor(blocks), _Range(blocks)
-    for step, now in enumerate(columns):
+    for step in range(steps):
+        now = columns[step].astype(np.int64)
         second, first, right2, right = model.guess()
         outcome = np.where(second == now, 0, np.where(first == now, 1, 2))
-        size, total = size_of[step], model.size_total
+        size, total = size_of[step].astype(np.int64), model.size_total
         below, count = model.size_range(size)
         hit = outcome < 2
         start = np.where(hit, np.where(outcome == 0, 0, right2) * total, right * total + below * (_WEIGHTS - right))
@@ -151,7 +155,7 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         used += 1
     coded = []
     for words, n, places, bits in zip(out, used, place_of.T, bits_of.T):
-        every = np.repeat(np.cumsum(bits), bits) - np.arange(bits.sum()) - 1
+        every = np.repeat(np.cumsum(bits, dtype=np.int32), bits) - np.arange(bits.sum(), dtype=np.int32) - 1
         plain = np.packbits((np.repeat(places, bits) >> every & 1).astype(np.uint8))
         coded.append(int(n).to_bytes(4, "big") + words[:n].tobytes() + plain.tobytes())
     return coded
@@ -170,7 +174,7 @@ def decode_blocks(coded: list[bytes], count: int) -> np.ndarray:
     model, interval = _Predictor(blocks), _Range(blocks)
     at, bit_at = model.rows * (longest // 4) + 2, model.rows * plainest * 8
     code = words[at - 2] << _HALF | words[at - 1]
-    out = np.zeros((steps, blocks), np.int64)
+    out = np.zeros((steps, blocks), np.int32)
     for step in range(steps):
         second, first, right2, right = model.guess()
         total = model.size_total
@@ -196,6 +200,20 @@ def decode_blocks(coded: list[bytes], count: int) -> np.ndarray:
     return out.T.ravel()[:count]
 
 
+def _encode_texts(texts: pa.StringArray, encode: Callable[[list[str]], list[list[int]]], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, each followed by ``end_id``, and how many each text has."""
+    index: dict[str, int] = {}
+    order = [np.fromiter((index.setdefault(word, len(index)) for word in (text.as_py() or "").replace("\n", " ").split(" ")), np.int32)
+             for text in texts]
+    distinct = list(index)
+    parts = [encode(distinct[i:i + _WORDS_AT_ONCE]) for i in range(0, len(distinct), _WORDS_AT_ONCE)] + [[[end_id]]]
+    lengths = np.concatenate([np.fromiter(map(len, part), np.int32, len(part)) for part in parts])
+    flat = np.concatenate([np.fromiter(chain.from_iterable(part), np.int32) for part in parts])
+    starts, words = np.cumsum(lengths) - lengths, np.concatenate([np.append(words, np.int32(len(index))) for words in order])
+    ends = np.cumsum(lengths[words])[np.cumsum([len(words) + 1 for words in order]) - 1]
+    return flat[ragged(starts[words], lengths[words])], np.diff(ends, prepend=0)
+
+
 def write_tokens(docs: DataFrame, path: str, make_encoder: Callable[[], Callable[[list[str]], list[list[int]]]], end_id: int,
                  id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode whole texts, add ``end_id`` to each document and write the files to ``path``, which must not exist.
@@ -213,18 +231,10 @@ def write_tokens(docs: DataFrame, path: str, make_encoder: Callable[[], Callable
 
         encode, part = make_encoder(), TaskContext.get().partitionId()
         for number, batch in enumerate(chunks(batches, "text", _SEGMENT_BYTES)):
-            index: dict[str, int] = {}
-            order = [np.fromiter((index.setdefault(word, len(index)) for word in (text.as_py() or "").replace("\n", " ").split(" ")), np.int32)
-                     for text in batch.column(1)]
-            encoded = [*encode(list(index)), [end_id]]
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            flat = np.fromiter((i for ids in encoded for i in ids), np.int64, int(lengths.sum()))
-            starts, words = np.cumsum(lengths) - lengths, np.concatenate([np.append(words, len(index)) for words in order])
-            ids = flat[ragged(starts[words], lengths[words])]
-            ends = np.cumsum(lengths[words])[np.cumsum([len(words) + 1 for words in order]) - 1]
+            ids, counts = _encode_texts(batch.column(1), encode, end_id)
             blocks = encode_blocks(ids)
             yield pa.RecordBatch.from_pylist([{
-                "part": part, "segment": number, "doc_ids": batch.column(0).to_pylist(), "counts": np.diff(ends, prepend=0), "n_ids": len(ids),
+                "part": part, "segment": number, "doc_ids": batch.column(0).to_pylist(), "counts": counts, "n_ids": len(ids),
                 "blocks": blocks, "checksums": [zlib.crc32(block) for block in blocks]}], pa.schema([
                     ("part", pa.int32()), ("segment", pa.int32()), ("doc_ids", pa.list_(batch.schema.field(0).type)), ("counts", pa.list_(pa.int64())),
                     ("n_ids", pa.int64()), ("blocks", pa.list_(pa.binary())), ("checksums", pa.list_(pa.int64()))]))
