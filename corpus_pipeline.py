@@ -59,9 +59,10 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that domains reach their target shares of tokens."""
     docs = keyed(docs)
     domains = by_row(docs, queries.label_domains(read_table(spark, sf_dir, "labels")))
-    copies = mixing.mix(docs, domains, TARGET_SHARES, ROW).filter("copies > 0").select(ROW, "copies")
-    repeated = docs.join(copies, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.drop(ROW, "copies", "copy")
+    copies = mixing.mix(docs, domains, TARGET_SHARES, ROW).filter("copies > 0").select(ROW, F.array_repeat(F.lit(0), F.col("copies")).alias("copies"))
+    # a struct keeps the documents' own columns apart, whatever their names
+    documents = docs.select(ROW, F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != ROW]).alias("document"))
+    return documents.join(copies, ROW).select("document", F.explode("copies")).select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ STAGES = [("quality rules", keep_good), ("near-duplicates", keep_first_copies),
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents`` in ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents").drop(ROW)
     for number, (_, stage) in enumerate(STAGES):
         path = new_work_dir(spark, f"stage-{number}")
         stage(spark, docs, sf_dir).write.parquet(path)
