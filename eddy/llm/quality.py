@@ -29,6 +29,7 @@ FALSE_REJECTION = 0.02
 ERROR = 0.05
 #: Cutoffs to choose from, from lenient to strict.
 CUTOFFS = tuple(round(1 - 0.05 * i, 2) for i in range(1, 19)) + (0.08, 0.06, 0.04, 0.03, 0.02)
+_FEW_STRATA = 10_000
 _SYMBOLS = str.maketrans("", "", "#*$%&|<>")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks")
 
@@ -143,6 +144,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", la
     strata = max(1, proposed.select("stratum").distinct().count())
     maps = proposed.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"),
                                            F.map_from_entries(F.collect_list(F.struct("rule", "place"))).alias("places"))
+    if strata <= _FEW_STRATA:  # a few cutoffs each; documents of a large stratum then stay spread over tasks
+        maps = F.broadcast(maps)
     # a good document counts against the first verdict that rejects it and all after that
     first = F.array_min(F.transform(failed_rules("cutoffs"), lambda rule: F.element_at("places", rule)))
     counts = holdout.filter("tests AND good").join(maps, "stratum").groupBy("stratum", first.alias("place")).count()
