@@ -29,7 +29,7 @@ BLOCK_IDS = 8192
 MAX_ID = 1 << 20
 SEGMENT = "part int, segment int, doc_ids array<{0}>, counts array<bigint>, n_ids bigint, blocks array<binary>, checksums array<bigint>"
 #: Text of one segment; its ids and the coder's tables take about 20 times as much memory.
-_SEGMENT_BYTES = 20 << 20
+_SEGMENT_BYTES = 12 << 20
 _SLOTS = 4096
 #: Chances are parts of this; they and the counts of size classes share one coding step.
 _WEIGHTS = 4096
