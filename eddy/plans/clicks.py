@@ -18,6 +18,7 @@ from eddy.functions.timecols import clipped_difference, hour_start_ms, utc_date,
 from eddy.operators import sketches
 from eddy.operators.ingest import CLICK_COLUMNS, tag_clicks, valid_clicks, valid_rows
 from eddy.operators.dedup import collapse_copies
+from eddy.operators.followers import score_followers
 from eddy.operators.sequences import consecutive_gaps
 from eddy.operators.topk import top_k_per_group
 from eddy.plans.common import checkpointed, job_folder, stream, sub, table, write_tagged
@@ -285,9 +286,7 @@ def category_recommendations(spark: SparkSession, root: str, k: int = 5, neighbo
     shares = best.withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy("before"))).select("before", F.col("category_id").alias("next"), "share")
     interests = checkpointed(c.groupBy("user_id", "category_id").agg(F.sum("interest").alias("interest")))
     tastes = interests.select("user_id", "category_id", F.log1p("interest").alias("taste"))
-    scored = tastes.join(shares, tastes.category_id == shares.before).groupBy("user_id", F.col("next").alias("category_id")).agg(
-        F.sum(F.col("taste") * F.col("share")).alias("score")).filter("score > 0")
-    learned = top_k_per_group(scored, ["user_id"], k, [F.desc("score"), F.asc("category_id")])
+    learned = top_k_per_group(score_followers(tastes, shares, k), ["user_id"], k, [F.desc("score"), F.asc("category_id")])
     wanted = interests.groupBy("category_id").agg(F.sum("interest").alias("score")).orderBy(F.desc("score"), "category_id").limit(2 * k)
     popular = [row[0] for row in wanted.collect()]
     found = learned.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "category_id", "score"))).alias("found"))

@@ -1,7 +1,10 @@
 """Jobs about what users and hosts do, on small made-up rows with the expected results written out."""
 
+import re
+
 import pytest
 
+from eddy.operators.followers import score_followers
 from eddy.plans import clicks, readings
 from eddy.plans.clicks import category_recommendations
 
@@ -50,3 +53,25 @@ def test_recommendations_follow_what_others_do_next(spark, tmp_path):
     assert len(by_user) == 23 and all(len(best) == 2 for best in by_user.values())
     assert by_user["new"][0] == ("case", True) and by_user["u3"] == [("charger", True), ("case", True)]
     assert [learned for _, learned in by_user["lost"]] == [False, False]
+
+
+def test_followers_are_sent_once_to_a_block_of_users(spark):
+    tastes = [(f"u{u}", f"c{c}", 1.0 + (u * c) % 7) for u in range(60) for c in range(u % 9 + 1)] + [("alone", "z", 1.0)]
+    shares = [(f"c{c}", f"c{(c * 3 + i) % 11}", (i + c) / 16) for c in range(9) for i in range(5)]
+    liked = spark.createDataFrame(tastes, "user_id string, category_id string, taste double")
+    followed = spark.createDataFrame(shares, "before string, next string, share double")
+    scores = {}
+    for user, category, taste in tastes:
+        for before, following, share in shares:
+            if before == category and share > 0:
+                scores.setdefault(user, {}).setdefault(following, []).append(taste * share)
+    best = {(user, category, sum(parts)) for user, found in scores.items()
+            for category, parts in sorted(found.items(), key=lambda item: (-sum(item[1]), item[0]))[:3]}
+    for block_tastes in (20, 1000):
+        assert {tuple(row) for row in score_followers(liked, followed, 3, block_tastes).collect()} == best
+
+
+def test_recommendations_shuffle_no_row_for_each_user_and_follower(spark, tmp_path):
+    root = write(spark, tmp_path, "click_log", [f"u{u} 1 c{i} pv {i}" for u in range(3) for i in range(4)])
+    plan = category_recommendations(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id#" in plan and not re.search(r"hashpartitioning\(user_id#\d+, (next|category_id)#", plan)
