@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 4 << 20
+_RUNS_AT_ONCE = 1 << 18
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -75,3 +76,8 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices starts[0], starts[0]+1, ... of ``lengths[0]`` entries, then those of the next run, and so on."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+def joined_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` whose numbers are in ``order``, one after the other; only some of their places are in memory at once."""
+    return np.concatenate([values[ragged(starts[some], lengths[some])] for some in np.array_split(order, len(order) // _RUNS_AT_ONCE + 1)])

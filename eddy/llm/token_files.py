@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.llm.batches import chunks, ragged
+from eddy.llm.batches import chunks, joined_runs
 
 BLOCK_IDS = 8192
 MAX_ID = 1 << 20
@@ -168,12 +168,15 @@ def decode_blocks(coded: list[bytes], count: int) -> np.ndarray:
     blocks, steps = len(coded), min(count, BLOCK_IDS)
     lengths = [int.from_bytes(block[:4], "big") * 4 + 4 for block in coded]
     longest, plainest = max(lengths), max(len(block) - n for block, n in zip(coded, lengths)) + 4
-    words = np.frombuffer(b"".join(block[4:n].ljust(longest, b"\0") for block, n in zip(coded, lengths)), ">u4").astype(np.uint64)
-    plain = np.frombuffer(b"".join(block[n:].ljust(plainest, b"\0") for block, n in zip(coded, lengths)) + bytes(4), np.uint8).astype(np.int64)
-    plain = plain[:-3] << 24 | plain[1:-2] << 16 | plain[2:-1] << 8 | plain[3:]
+    words = np.frombuffer(b"".join(block[4:n].ljust(longest, b"\0") for block, n in zip(coded, lengths)), ">u4").astype(np.uint32)
+    raw = np.frombuffer(b"".join(block[n:].ljust(plainest, b"\0") for block, n in zip(coded, lengths)) + bytes(4), np.uint8)
+    plain = raw[:-3].astype(np.uint32)  # the 32 bits that begin at each byte
+    for later in (raw[1:-2], raw[2:-1], raw[3:]):
+        plain <<= 8
+        plain |= later
     model, interval = _Predictor(blocks), _Range(blocks)
     at, bit_at = model.rows * (longest // 4) + 2, model.rows * plainest * 8
-    code = words[at - 2] << _HALF | words[at - 1]
+    code = words[at - 2].astype(np.uint64) << _HALF | words[at - 1]
     out = np.zeros((steps, blocks), np.int32)
     for step in range(steps):
         second, first, right2, right = model.guess()
@@ -206,12 +209,17 @@ def _encode_texts(texts: pa.StringArray, encode: Callable[[list[str]], list[list
     order = [np.fromiter((index.setdefault(word, len(index)) for word in (text.as_py() or "").replace("\n", " ").split(" ")), np.int32)
              for text in texts]
     distinct = list(index)
-    parts = [encode(distinct[i:i + _WORDS_AT_ONCE]) for i in range(0, len(distinct), _WORDS_AT_ONCE)] + [[[end_id]]]
-    lengths = np.concatenate([np.fromiter(map(len, part), np.int32, len(part)) for part in parts])
-    flat = np.concatenate([np.fromiter(chain.from_iterable(part), np.int32) for part in parts])
-    starts, words = np.cumsum(lengths) - lengths, np.concatenate([np.append(words, np.int32(len(index))) for words in order])
+    end = np.int32(len(index))
+    del index
+
+    def packed(part: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        return np.fromiter(map(len, part), np.int32, len(part)), np.fromiter(chain.from_iterable(part), np.int32)
+
+    parts = [packed(encode(distinct[i:i + _WORDS_AT_ONCE])) for i in range(0, len(distinct), _WORDS_AT_ONCE)] + [packed([[end_id]])]
+    lengths, flat = (np.concatenate(column) for column in zip(*parts))
+    starts, words = np.cumsum(lengths) - lengths, np.concatenate([np.append(words, end) for words in order])
     ends = np.cumsum(lengths[words])[np.cumsum([len(words) + 1 for words in order]) - 1]
-    return flat[ragged(starts[words], lengths[words])], np.diff(ends, prepend=0)
+    return joined_runs(flat, starts, lengths, words), np.diff(ends, prepend=0)
 
 
 def write_tokens(docs: DataFrame, path: str, make_encoder: Callable[[], Callable[[list[str]], list[list[int]]]], end_id: int,
@@ -230,15 +238,20 @@ def write_tokens(docs: DataFrame, path: str, make_encoder: Callable[[], Callable
         from pyspark import TaskContext
 
         encode, part = make_encoder(), TaskContext.get().partitionId()
-        for number, batch in enumerate(chunks(batches, "text", _SEGMENT_BYTES)):
+
+        def segment(number: int, batch: pa.RecordBatch) -> pa.RecordBatch:
             ids, counts = _encode_texts(batch.column(1), encode, end_id)
             blocks = encode_blocks(ids)
-            yield pa.RecordBatch.from_pylist([{
+            return pa.RecordBatch.from_pylist([{
                 "part": part, "segment": number, "doc_ids": batch.column(0).to_pylist(), "counts": counts, "n_ids": len(ids),
                 "blocks": blocks, "checksums": [zlib.crc32(block) for block in blocks]}], pa.schema([
                     ("part", pa.int32()), ("segment", pa.int32()), ("doc_ids", pa.list_(batch.schema.field(0).type)), ("counts", pa.list_(pa.int64())),
                     ("n_ids", pa.int64()), ("blocks", pa.list_(pa.binary())), ("checksums", pa.list_(pa.int64()))]))
 
+        # nothing of a segment stays in memory while the next one is encoded
+        for number, batch in enumerate(chunks(batches, "text", _SEGMENT_BYTES)):
+            yield segment(number, batch)
+
     ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).repartitionByRange("id").sortWithinPartitions("id")
     ordered.mapInArrow(write, SEGMENT.format(id_type)).write.parquet(path)
 

@@ -1,12 +1,14 @@
 """Exact comparisons with the public tokenizer libraries, and round trips."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 
 from eddy.llm import byte_bpe, queries, token_files
+from eddy.llm.batches import joined_runs
 
 #: Invented texts with odd characters, repeats and none at all.
 TEXTS = [None, "", " ", "Hello, hello  world\n\n\tyes", "naïve café 東京 12345 ''s're", "x" * 3000, "ab" * 400 + " end", "\x00 \x1f é  z", "the the the"]
@@ -53,3 +55,15 @@ def test_stored_tokens_equal_the_library(spark, documents, tmp_path):
 def test_no_documents_give_no_rows(spark, documents):
     ranks = byte_bpe.read_ranks(queries.vocabulary_file(queries.BYTE_VOCABULARY))
     assert byte_bpe.encode(documents.limit(0), ranks).count() == 0
+
+
+def test_joining_runs_takes_little_more_memory_than_the_result():
+    values, starts, lengths = np.arange(1000, dtype=np.int32), np.arange(0, 1000, 10), np.full(100, 10)
+    order = np.random.default_rng(1).integers(0, 100, 2_000_000, np.int32)
+    tracemalloc.start()
+    joined = joined_runs(values, starts, lengths, order)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (joined == values.reshape(100, 10)[order].ravel()).all() and joined.dtype == np.int32
+    assert peak < 4 * joined.nbytes
+    assert len(joined_runs(values, starts, lengths, order[:0])) == 0
