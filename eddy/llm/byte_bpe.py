@@ -17,6 +17,7 @@ import base64
 import heapq
 import json
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.batches import chunks, ragged
+from eddy.llm.batches import chunks, joined_runs, ragged
 
 #: How texts are cut before merging; matches never span two pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -121,22 +122,33 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         import regex
 
         find = regex.compile(pattern).findall
-        for batch in chunks(batches, "text", _TEXT_BYTES):
+
+        def split_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
             index: dict[str, int] = {}
             order, counts = [], []
             for text in batch.column(1):
                 found = find(text.as_py() or "")
                 order.append(np.fromiter((index.setdefault(piece, len(index)) for piece in found), np.uint32, len(found)))
                 counts.append(len(found))
-            pieces = [piece.encode() for piece in index]
-            long_ids = [[ranks[p]] if p in ranks else merge_long(p, ranks) if len(p) > long_piece else None for p in pieces]
-            yield pa.RecordBatch.from_arrays([
+            pieces, lengths, long_ids = [], [], array("i")
+            for piece in index:
+                p = piece.encode()
+                ids = [ranks[p]] if p in ranks else merge_long(p, ranks) if len(p) > long_piece else None
+                pieces.append(p.decode("latin-1") if ids is None else None)
+                if ids is not None:
+                    lengths.append(len(ids))
+                    long_ids.extend(ids)
+            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths, dtype=np.int32)).astype(np.int32), np.frombuffer(long_ids, np.int32))
+            return pa.RecordBatch.from_arrays([
                 pa.array([batch.column(0).to_pylist()], pa.list_(batch.schema.field(0).type)), pa.array([counts], pa.list_(pa.int32())),
                 pa.array([np.concatenate(order).tobytes()], pa.binary()),
-                pa.array([[p.decode("latin-1") if ids is None else None for p, ids in zip(pieces, long_ids)]], pa.list_(pa.string())),
-                pa.array([[ids for ids in long_ids if ids is not None]], pa.list_(pa.list_(pa.int32())))],
+                pa.array([pieces], pa.list_(pa.string())), pa.ListArray.from_arrays(np.array([0, len(lists)], np.int32), lists)],
                 ["ids", "counts", "order", "pieces", "long_ids"])
 
+        # nothing of a batch stays in memory while the next one is split
+        for batch in chunks(batches, "text", _TEXT_BYTES):
+            yield split_texts(batch)
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
@@ -151,7 +163,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                     starts[own], lengths[own] = len(flat) + np.cumsum(more) - more, more
                     flat = np.concatenate([flat, np.asarray(rest.flatten()).astype("<u4")])
                 order = np.frombuffer(order.as_buffer(), np.uint32)
-                tokens = flat[ragged(starts[order], lengths[order])]
+                tokens = joined_runs(flat, starts, lengths, order)
                 pieces_end = np.cumsum(np.asarray(counts.values))
                 ends = np.append(0, np.cumsum(lengths[order]))[np.append(0, pieces_end)] * 4
                 packed = pa.Array.from_buffers(pa.binary(), len(pieces_end), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(tokens)])
