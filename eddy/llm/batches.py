@@ -6,12 +6,17 @@ words can be found in the UTF-8 bytes of a whole batch at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from eddy.workers import release_memory
+
+#: Rows go to Python in batches of about this size, of which an executor and its workers hold several at a time.
+BATCH_BYTES = 11 << 20
 CHUNK_BYTES = 4 << 20
 _RUNS_AT_ONCE = 1 << 18
 _SPACES = np.zeros(256, bool)
@@ -21,6 +26,24 @@ _FOLD[65:91] += 32
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``rows.mapInArrow(function, schema)`` in less memory.
+
+    Sets the session's limit on the bytes of a batch to ``BATCH_BYTES``, unless it has
+    one of its own.  Workers outlive their tasks and wait next to those of later
+    steps, so each returns the memory that it no longer uses.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices with at most ``max_bytes`` of text each, or a single longer text."""
     for batch in batches:

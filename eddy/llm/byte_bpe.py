@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.batches import chunks, joined_runs, ragged
+from eddy.llm.batches import chunks, joined_runs, map_batches, ragged
 
 #: How texts are cut before merging; matches never span two pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -169,12 +169,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 packed = pa.Array.from_buffers(pa.binary(), len(pieces_end), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(tokens)])
                 yield pa.RecordBatch.from_arrays([keys.values, packed], [id_col, "token_ids"])
 
-    batched = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
+    batched = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).transform(
+        map_batches,
         split, f"ids array<{id_type}>, counts array<int>, order binary, pieces array<string>, long_ids array<array<int>>")
     encoded = batched.withColumn("rank_map", rank_map(ranks)).selectExpr(
         "ids", "counts", "order", "long_ids",
         f"transform(array(rank_map), ranks -> transform(pieces, piece -> {ENCODE_PIECE}))[0] AS encoded")
-    return encoded.mapInArrow(spread, f"{id_col} {id_type}, token_ids binary")
+    return encoded.transform(map_batches, spread, f"{id_col} {id_type}, token_ids binary")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:
@@ -205,4 +206,4 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, out_col])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(join, f"{schema}, `{out_col}` binary")
+    return kept.transform(map_batches, join, f"{schema}, `{out_col}` binary")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.batches import chunks, hash_words
+from eddy.llm.batches import chunks, hash_words, map_batches
 from eddy.llm.components import checkpointed
 
 FEATURES = 1 << 18
@@ -61,7 +61,7 @@ def fit_classifier(docs: DataFrame, domains: DataFrame, names: list[str], id_col
                                              ["domain", "features"])
 
     rows = docs.select(id_col, F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), id_col).orderBy(F.xxhash64(id_col)) \
-        .select("domain", "text").mapInArrow(extract, "domain string, features array<int>").toArrow()
+        .select("domain", "text").transform(map_batches, extract, "domain string, features array<int>").toArrow()
     weights, squares = np.zeros((FEATURES + 1, len(names))), np.full((FEATURES + 1, len(names)), 1e-8)
     examples = [(names.index(d), np.append(np.asarray(f.values), FEATURES)) for d, f in zip(rows["domain"].to_pylist(), rows["features"])]
     for _ in range(epochs):
@@ -87,7 +87,8 @@ def posteriors(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", tex
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts), pa.ListArray.from_arrays(
                 pa.array(np.arange(len(found) + 1) * table.shape[1], pa.int32()), pa.array(found.ravel()))], [id_col, "tokens", "posterior"])
 
-    return docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")).mapInArrow(
+    return docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")).transform(
+        map_batches,
         predict, f"`{id_col}` {id_type}, tokens bigint, posterior array<double>")
 
 
@@ -120,7 +121,7 @@ def fit_rates(soft: DataFrame, targets: np.ndarray, id_col: str = "doc_id") -> D
                 total += (_rates(posterior, steps) * np.asarray(batch.column(0))) @ posterior
             yield pa.RecordBatch.from_arrays([pa.array(range(width)), pa.array(total)], ["domain", "tokens"])
 
-        rows = soft.select("tokens", "posterior").mapInArrow(add, "domain bigint, tokens double").groupBy("domain").agg(F.sum("tokens")).collect()
+        rows = soft.select("tokens", "posterior").transform(map_batches, add, "domain bigint, tokens double").groupBy("domain").agg(F.sum("tokens")).collect()
         return np.array([tokens for _, tokens in sorted(map(tuple, rows))] or [0.0] * width)
 
     steps: list[np.ndarray] = []
@@ -137,7 +138,7 @@ def fit_rates(soft: DataFrame, targets: np.ndarray, id_col: str = "doc_id") -> D
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(posterior, steps))], [*batch.schema.names, "rate"])
 
     id_type = soft.schema[id_col].dataType.simpleString()
-    return soft.select(id_col, "tokens", "posterior").mapInArrow(apply, f"`{id_col}` {id_type}, tokens bigint, posterior array<double>, rate double")
+    return soft.select(id_col, "tokens", "posterior").transform(map_batches, apply, f"`{id_col}` {id_type}, tokens bigint, posterior array<double>, rate double")
 
 
 def mix(docs: DataFrame, domains: DataFrame, shares: Mapping[str, float], id_col: str = "doc_id", text_col: str = "text",

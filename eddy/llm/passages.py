@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.llm.batches import chunks, hash_words, mix
+from eddy.llm.batches import chunks, hash_words, map_batches, mix
 from eddy.llm.components import likely_among, stored
 
 SHINGLE_WORDS = 5
@@ -132,7 +132,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         place = F.shiftright(at, _NUMBER_BITS + 2 * _REACH_BITS)
         return {"place": place.cast("int"), "low": (place - part(_REACH_BITS)).cast("int"), "high": (place + part(0)).cast("int")}
 
-    found = texts.mapInArrow(windows, f"key bigint, id {id_type}, at bigint")
+    found = texts.transform(map_batches, windows, f"key bigint, id {id_type}, at bigint")
     same_key = Window.partitionBy("key")
     packed = stored(found.withColumn("first", F.min(F.struct("id", "at")).over(same_key)).withColumn("last_id", F.max("id").over(same_key))
                     .filter((F.col("last_id") != F.col("first.id")) & ((F.col("id") != F.col("first.id")) | (F.col("at") != F.col("first.at"))))
@@ -243,7 +243,8 @@ def _matches(windows: DataFrame, texts: DataFrame, id_type: str, least: int) ->
                                                  ["key", "number", "id", "place", "around"])
 
     listed = windows.groupBy("id").agg(F.collect_list(F.struct("key", "number", "place", "low", "high")).alias("windows"))
-    grouped = likely_among(texts, "id", windows.select("id")).join(listed, "id").select("id", "text", "windows").mapInArrow(
+    grouped = likely_among(texts, "id", windows.select("id")).join(listed, "id").select("id", "text", "windows").transform(
+        map_batches,
         surround, f"key bigint, number tinyint, id {id_type}, place int, around binary").groupBy("key", "number").agg(
         F.sort_array(F.collect_list(F.struct("id", "place", "around"))).alias("rows")).select("rows")
 
@@ -258,7 +259,7 @@ def _matches(windows: DataFrame, texts: DataFrame, id_type: str, least: int) ->
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(own)), ids.take(pa.array(source)), pa.array(place[own] - place[source]),
                                               pa.array(place[own] - least + 1), pa.array(place[own] + least - 1)], ["id", "source_id", "shift", "low", "high"])
 
-    return grouped.mapInArrow(match, f"id {id_type}, source_id {id_type}, shift int, low int, high int")
+    return grouped.transform(map_batches, match, f"id {id_type}, source_id {id_type}, shift int, low int, high int")
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, id_type: str, least: int) -> DataFrame:
@@ -275,7 +276,8 @@ def _compare(pairs: DataFrame, texts: DataFrame, id_type: str, least: int) -> Da
                      for b, e, low, high in zip(begin[:-1], begin[1:], batch.column(3).to_pylist(), batch.column(4).to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(parts, pa.binary())], ["id", "source_id", "own", "part"])
 
-    parts = sides.join(likely_among(texts.withColumnRenamed("id", "of"), "of", sides.select("of")), "of").select("id", "source_id", "own", "low", "high", "text").mapInArrow(
+    parts = sides.join(likely_among(texts.withColumnRenamed("id", "of"), "of", sides.select("of")), "of").select("id", "source_id", "own", "low", "high", "text").transform(
+        map_batches,
         cut, f"id {id_type}, source_id {id_type}, own boolean, part binary")
     both = parts.groupBy("id", "source_id").agg(F.max(F.when(F.col("own"), F.col("part"))).alias("part"),
                                                 F.max(F.when(~F.col("own"), F.col("part"))).alias("source_part"))
@@ -290,7 +292,8 @@ def _compare(pairs: DataFrame, texts: DataFrame, id_type: str, least: int) -> Da
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())])))],
                                              ["id", "source_id", "passages"])
 
-    return both.join(pairs, ["id", "source_id"]).select("id", "source_id", "part", "source_part", "shifts", "low", "source_low").mapInArrow(
+    return both.join(pairs, ["id", "source_id"]).select("id", "source_id", "part", "source_part", "shifts", "low", "source_low").transform(
+        map_batches,
         compare, f"id {id_type}, source_id {id_type}, passages array<struct<start:int,length:int>>").filter(
         F.size("passages") > 0)
 
@@ -324,6 +327,7 @@ def cut_passages(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", t
 
     others = [name for name in docs.columns if name != text_col]
     schema = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in others)
-    changed = joined.select(F.col(text_col).alias("_old"), "_spans", *others).withColumn("_touched", F.col("_spans").isNotNull()).mapInArrow(
+    changed = joined.select(F.col(text_col).alias("_old"), "_spans", *others).withColumn("_touched", F.col("_spans").isNotNull()).transform(
+        map_batches,
         cut, f"{schema}, _touched boolean, _text string")
     return changed.filter(~(F.col("_touched") & (F.col("_text") == ""))).withColumnRenamed("_text", text_col).select(docs.columns)

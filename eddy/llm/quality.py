@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.llm.batches import chunks
+from eddy.llm.batches import chunks, map_batches
 from eddy.llm.components import checkpointed
 
 MIN_WORDS = 50
@@ -70,7 +70,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", str
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, rows.T)], [id_col, "stratum", *_COUNTS])
 
     stratum = F.coalesce(F.col(stratum_col).cast("string"), F.lit("")) if stratum_col else F.lit("")
-    return docs.select(F.col(id_col), stratum.alias("stratum"), F.col(text_col).cast("string").alias("text")).mapInArrow(
+    return docs.select(F.col(id_col), stratum.alias("stratum"), F.col(text_col).cast("string").alias("text")).transform(
+        map_batches,
         count, f"`{id_col}` {id_type}, stratum string, " + ", ".join(f"{name} bigint" for name in _COUNTS))
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.batches import chunks
+from eddy.llm.batches import chunks, map_batches
 from eddy.llm.components import checkpointed, connected_components
 
 MAX_BITS = 2
@@ -55,7 +55,8 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     out[row] = np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out.view(np.int64))], [id_col, "fingerprint"])
 
-    return docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")).mapInArrow(
+    return docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")).transform(
+        map_batches,
         compute, f"`{id_col}` {id_type}, fingerprint bigint")
 
 
@@ -103,7 +104,7 @@ def code_keys(distinct: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(flat[keep]), pa.array(values.view(np.int64)[rows[keep]]), pa.array(nearest[keep])],
                                              ["key", "fingerprint", "nearest"])
 
-    return distinct.select("fingerprint").mapInArrow(compute, "key bigint, fingerprint bigint, nearest boolean")
+    return distinct.select("fingerprint").transform(map_batches, compute, "key bigint, fingerprint bigint, nearest boolean")
 
 
 def near_links(distinct: DataFrame) -> DataFrame:
