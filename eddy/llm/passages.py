@@ -137,22 +137,27 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     packed = stored(found.withColumn("first", F.min(F.struct("id", "at")).over(same_key)).withColumn("last_id", F.max("id").over(same_key))
                     .filter((F.col("last_id") != F.col("first.id")) & ((F.col("id") != F.col("first.id")) | (F.col("at") != F.col("first.at"))))
                     .select("key", "id", "at", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at")))
-    number = F.col("at").bitwiseAND(F.lit((1 << _NUMBER_BITS) - 1)).cast("tinyint")
-    first = F.struct(F.col("first_id").alias("id"), *[column.alias(name) for name, column in unpacked("first_at").items()])
-    shared = packed.select("key", number.alias("number"), "id", *[column.alias(name) for name, column in unpacked("at").items()], first.alias("first"))
-    later, repeats = shared.filter(F.col("id") != F.col("first.id")), shared.filter(F.col("id") == F.col("first.id"))
+    later, repeats = packed.filter("id != first_id"), packed.filter("id = first_id")
+
+    def shared(rows: DataFrame) -> DataFrame:
+        number = F.col("at").bitwiseAND(F.lit((1 << _NUMBER_BITS) - 1)).cast("tinyint")
+        first = F.struct(F.col("first_id").alias("id"), *[column.alias(name) for name, column in unpacked("first_at").items()])
+        return rows.select("key", number.alias("number"), "id", *[column.alias(name) for name, column in unpacked("at").items()], first.alias("first"))
+
     shift = F.col("place") - F.col("first.place")
-    close = (later.select("id", F.col("first.id").alias("source_id"), "number", shift.alias("shift"), F.greatest("low", F.col("first.low") + shift).alias("low"),
+    close = (shared(later).select("id", F.col("first.id").alias("source_id"), "number", shift.alias("shift"), F.greatest("low", F.col("first.low") + shift).alias("low"),
                           F.least("high", F.col("first.high") + shift).alias("high"))
              .filter(F.col("high") - F.col("low") + 1 >= least))
     pairs = stored(_alignments(close, F.size(F.collect_set("number")).alias("numbers")).filter(F.col("numbers") >= ENOUGH_HASHES).drop("numbers"))
     passages = stored(_compare(pairs, texts, id_type, least))
 
     # windows whose minimum is in none of these passages are compared among each other
-    inside = F.exists("passages", lambda p: F.col("place").between(p["start"], p["start"] + p["length"] - SHINGLE_WORDS))
-    failed = later.withColumn("source_id", F.col("first.id")).join(passages, ["id", "source_id"], "left").filter(~F.coalesce(inside, F.lit(False)))
+    inside = F.exists("passages", lambda p: unpacked("at")["place"].between(p["start"], p["start"] + p["length"] - SHINGLE_WORDS))
+    # kept, as three readers would each shuffle all shared windows to find these few
+    failed = shared(stored(later.join(passages.withColumnRenamed("source_id", "first_id"), ["id", "first_id"], "left")
+                           .filter(~F.coalesce(inside, F.lit(False))).select(packed.columns)))
     sources = failed.groupBy("key", "number").agg(F.first("first").alias("first")).select("key", "number", "first.*")
-    left = failed.select(sources.columns).unionByName(sources).unionByName(repeats.select(sources.columns))
+    left = failed.select(sources.columns).unionByName(sources).unionByName(shared(repeats).select(sources.columns))
     more = stored(_matches(left, texts, id_type, least))
     if more.isEmpty():
         return passages.withColumnRenamed("id", id_col)

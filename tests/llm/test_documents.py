@@ -26,6 +26,15 @@ def test_later_documents_share_a_passage_that_the_earliest_similar_one_lacks(spa
     assert [(r[0], r[1], [tuple(p) for p in r[2]]) for r in passages.repeated_passages(docs).collect()] == [(3, 2, [(2, 50)])]
 
 
+def test_windows_without_a_passage_are_found_once(spark, monkeypatch):
+    seen, matches = [], passages._matches
+    monkeypatch.setattr(passages, "_matches", lambda windows, *rest: seen.append(windows) or matches(windows, *rest))
+    docs = spark.createDataFrame([(1, " ".join(WORDS[:200])), (2, " ".join(WORDS[100:300]))], "doc_id bigint, text string")
+    passages.repeated_passages(docs)
+    # each reader of these windows would repeat a join in their plan, with a shuffle of all shared windows
+    assert "Join" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_passage_with_inserted_word_is_covered_from_one_half():
     source = np.arange(1, 47)
     own = np.concatenate([source[:21], np.arange(100, 105), source[25:]])
