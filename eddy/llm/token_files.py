@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.llm.batches import chunks, joined_runs
+from eddy.llm.batches import chunks, joined_runs, map_batches
 
 BLOCK_IDS = 8192
 MAX_ID = 1 << 20
@@ -253,7 +253,7 @@ def write_tokens(docs: DataFrame, path: str, make_encoder: Callable[[], Callable
             yield segment(number, batch)
 
     ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).repartitionByRange("id").sortWithinPartitions("id")
-    ordered.mapInArrow(write, SEGMENT.format(id_type)).write.parquet(path)
+    ordered.transform(map_batches, write, SEGMENT.format(id_type)).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
@@ -276,5 +276,6 @@ def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataF
                 packed = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([doc_ids.values, pa.array(ends[:-1] + start.as_py()), packed], [id_col, "start", "ids"])
 
-    return segments.join(before, ["part", "segment"]).select("doc_ids", "counts", "n_ids", "blocks", "checksums", "before").mapInArrow(
+    return segments.join(before, ["part", "segment"]).select("doc_ids", "counts", "n_ids", "blocks", "checksums", "before").transform(
+        map_batches,
         read, f"`{id_col}` {id_type}, start bigint, ids binary")
