@@ -15,14 +15,13 @@ from __future__ import annotations
 
 import base64
 import heapq
-import json
 import zlib
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm.batches import chunks, joined_runs, map_batches, ragged
@@ -41,17 +40,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in lines if line.strip())}
 
 
-def rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as a literal for ``encode_piece``.
+def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
+    """The ranks as ``rank_map``, the only value of a table of one row.
 
     Looking up a key in one of Spark's maps reads the map from its start, so the
-    literal holds many small maps, found by checksum.
+    value holds many small maps, found by checksum.  As a literal it would be part
+    of every description of the query's plan, which the driver keeps after the query.
     """
     small: list[dict[str, int]] = [{} for _ in range(_BUCKETS)]
     for piece, rank in ranks.items():
         key = piece.decode("latin-1")
         small[zlib.crc32(key.encode()) % _BUCKETS][key] = rank
-    return F.from_json(F.lit(json.dumps(small)), "array<map<string,int>>")
+    maps = pa.array([[list(part.items()) for part in small]], pa.list_(pa.map_(pa.string(), pa.int32())))
+    return spark.createDataFrame(pa.table({"rank_map": maps}))
 
 
 #: Ids of the byte sequence ``piece`` by the map ``ranks``, as an array.  The fold's state holds the parts, the rank
@@ -172,7 +173,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     batched = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).transform(
         map_batches,
         split, f"ids array<{id_type}>, counts array<int>, order binary, pieces array<string>, long_ids array<array<int>>")
-    encoded = batched.withColumn("rank_map", rank_map(ranks)).selectExpr(
+    encoded = batched.crossJoin(F.broadcast(rank_table(docs.sparkSession, ranks))).selectExpr(
         "ids", "counts", "order", "long_ids",
         f"transform(array(rank_map), ranks -> transform(pieces, piece -> {ENCODE_PIECE}))[0] AS encoded")
     return encoded.transform(map_batches, spread, f"{id_col} {id_type}, token_ids binary")

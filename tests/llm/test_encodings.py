@@ -32,6 +32,12 @@ def test_byte_encoding_equals_the_library_and_decodes(documents):
         assert bytes(row["decoded"]) == text.encode()
 
 
+def test_plans_do_not_spell_out_the_vocabulary(documents, capsys):
+    ranks = byte_bpe.read_ranks(queries.vocabulary_file(queries.BYTE_VOCABULARY))
+    byte_bpe.decode(byte_bpe.encode(documents, ranks), ranks).explain(True)
+    assert 1000 < len(capsys.readouterr().out) < 100_000
+
+
 def test_coded_blocks_return_the_same_ids():
     random = np.random.default_rng(3)
     for ids in (np.zeros(0, np.int64), np.array([7]), np.zeros(9000, np.int64), random.integers(0, token_files.MAX_ID - 2, 20000),
