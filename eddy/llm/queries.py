@@ -8,11 +8,16 @@ Vocabulary files are read from the folder named by ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Callable
+from itertools import chain, compress
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm import byte_bpe, chat, language_model, manifest, mixing, passages, quality, repeated_windows, simhash, token_files, top_k, url_filter, whitening
+from eddy.llm.batches import joined_runs
 from eddy.session import new_work_dir
 from eddy.sources.tables import read_table
 
@@ -20,6 +25,7 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
+_LETTERS = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+").fullmatch
 TARGET_SHARES = {"clean": 0.95, "poor": 0.05, "toxic": 0.0}
 
 
@@ -64,14 +70,30 @@ def byte_encoding(spark: SparkSession, root: str) -> DataFrame:
     return encoded_texts(read_table(spark, root, "documents")).drop("token_ids")
 
 
-def _word_encoder(vocabulary: str):
-    def make():
+def _word_encoder(vocabulary: str) -> Callable[[], token_files.Encoder]:
+    def make() -> token_files.Encoder:
         from tokenizers import Tokenizer
 
+        # a task has one core, and each further thread would keep memory of its own
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(vocabulary)
-
-        def encode(words: list[str]) -> list[list[int]]:
-            return [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+        def encode_each(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            found = [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return np.fromiter(map(len, found), np.int32, len(found)), np.fromiter(chain.from_iterable(found), np.int32)
+
+        def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            # a word of letters has one token that ends a word, its last, so many can be encoded as one text
+            plain = np.fromiter((_LETTERS(word) is not None for word in words), bool, len(words))
+            letters = list(compress(words, plain))
+            _, together = encode_each([" ".join(letters[i:i + 256]) for i in range(0, len(letters), 256)])
+            lengths, others = encode_each(list(compress(words, ~plain)))
+            lengths = np.concatenate([np.diff(np.flatnonzero(ends_word[together]), prepend=-1).astype(np.int32), lengths])
+            place = np.empty(len(words), np.int64)
+            place[np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])] = np.arange(len(words))
+            return lengths[place], joined_runs(np.concatenate([together, others]), np.cumsum(lengths) - lengths, lengths, place)
 
         return encode
 

@@ -58,6 +58,35 @@ def test_stored_tokens_equal_the_library(spark, documents, tmp_path):
     assert os.environ["TOKENIZER_DIR"]
 
 
+def test_words_give_the_ids_of_whole_texts():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    # invented texts: marks that join with the letter or sign before them, signs in runs, a special token's name, letters that change length
+    texts = ["don't. Don'T, we're; it's...", "J\u030c. J\u030c a=\u0338b e\u0301! \u0130. \u00c9t\u00e9,\u00dfa", "a<|endoftext|>b end<|x.", None, "",
+             "x_y a-b-c 1.5 \u00b2. \u2167a, \tq\u00a0r.\r\ns", "###a***b$$$ ''s. \u6771\u4eac\u3002ok", "  the  the\n\nthe. "]
+    library = Tokenizer.from_file(queries.vocabulary_file(queries.WORD_VOCABULARY))
+    want = [[*library.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    encode, asked = queries._word_encoder(library.to_str())(), []
+    words = token_files._Words(lambda some: asked.extend(some) or encode(some), 1)
+    for _ in range(2):  # the second time from the words met before
+        ids, counts = words.ids_of(pa.array(texts, pa.string()))
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == want
+    assert len(asked) == len(set(asked))
+
+
+def test_long_texts_are_encoded_in_small_segments(spark, tmp_path):
+    def make_encoder():
+        return lambda words: (np.ones(len(words), np.int32), np.arange(2, len(words) + 2, dtype=np.int32))
+
+    texts = spark.range(0, 10, 1, 1).selectExpr("id AS doc_id", "rtrim(repeat('word ', 200000)) AS text")
+    token_files.write_tokens(texts, str(tmp_path / "tokens"), make_encoder, 1)
+    # memory that a task needs grows with the largest segment
+    assert spark.read.parquet(str(tmp_path / "tokens")).agg({"n_ids": "max"}).first()[0] <= 1_000_000
+    rows = token_files.read_tokens(spark, str(tmp_path / "tokens")).selectExpr("doc_id", "start", "octet_length(ids) / 4 AS n").orderBy("doc_id").collect()
+    assert [tuple(row) for row in rows] == [(i, i * 200_001, 200_001) for i in range(10)]
+
+
 def test_no_documents_give_no_rows(spark, documents):
     ranks = byte_bpe.read_ranks(queries.vocabulary_file(queries.BYTE_VOCABULARY))
     assert byte_bpe.encode(documents.limit(0), ranks).count() == 0
