@@ -38,7 +38,8 @@ def read_whole_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = lines.groupBy("file", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("lines"))
     ahead = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = blocks.select("file", "block", (F.coalesce(F.sum("lines").over(ahead), F.lit(0)) - F.col("first")).alias("shift"))
-    return lines.join(before, ["file", "block"]).select("file", (F.col("id") + F.col("shift")).alias("number"), "line")
+    # each line has exactly one block, so Spark leaves this join and its scan out where numbers are not used
+    return lines.join(before, ["file", "block"], "left").select("file", (F.col("id") + F.col("shift")).alias("number"), "line")
 
 
 def first_of_equal_files(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from eddy.plans import clicks, readings, seasons, text, users
+from eddy.sources.tables import read_whole_lines
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +45,13 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, root):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
+
+
+def test_text_files_are_read_once_where_line_numbers_are_not_used(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("one\n\ntwo")
+    (tmp_path / "empty.txt").write_text("")
+    lines = read_whole_lines(spark, str(tmp_path))
+    texts = lines.select("file", "line")
+    assert _plan(texts).count("FileScan text") == 1
+    assert sorted(r["line"] for r in texts.collect()) == ["", "one", "two"]
+    assert sorted((r["number"], r["line"]) for r in lines.collect()) == [(0, "one"), (1, ""), (2, "two")]
