@@ -105,7 +105,8 @@ def tag_readings(raw: DataFrame) -> DataFrame:
 def _single_value(text: Column) -> Column:
     """Whether ``text`` is one JSON value with nothing after it: followed by a 0 in an array, it gives two elements."""
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>")
-    return F.coalesce((F.size(elements) == 2) & (F.get(elements, F.lit(1)) == "0"), F.lit(False))
+    # all after the first element; naming the parsed array once parses it once
+    return F.coalesce(F.slice(elements, 2, 2) == F.array(F.lit("0")), F.lit(False))
 
 
 def tag_messages(raw: DataFrame) -> DataFrame:
@@ -116,8 +117,9 @@ def tag_messages(raw: DataFrame) -> DataFrame:
     a JSON integer or a string holding only a base-10 integer, 0 when missing
     or null; any other form is invalid.  Field names are case-sensitive.
     """
-    step = raw.select("record_id", "arrival_ts", "value",
-                      F.from_json("value", MESSAGE_JSON_SCHEMA, MESSAGE_JSON_OPTIONS).alias("_j"))
+    # failing to parse costs far more than parsing, and text without a brace has no fields
+    parsed = F.when(F.col("value").contains("{"), F.from_json("value", MESSAGE_JSON_SCHEMA, MESSAGE_JSON_OPTIONS))
+    step = raw.select("record_id", "arrival_ts", "value", parsed.alias("_j"))
     step = step.select("record_id", "arrival_ts", "value", "_j.*")
     step = step.select("*", strict_long(F.col("timeLong")).alias("_tl"))
     status, reason = _status(

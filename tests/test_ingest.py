@@ -91,3 +91,14 @@ def test_messages_must_be_one_json_object(spark):
     values = ['{"name":"a"}{"name":"b"}', '{"name":"a"},{"name":"b"}', '{"name":"a"} }', '{"name":"a"}', ' {"name": "b", "bizID": null} ']
     rows = spark.createDataFrame([(i, None, v) for i, v in enumerate(values)], "record_id bigint, arrival_ts timestamp, value string")
     assert [r["status"] for r in tag_messages(rows).orderBy("record_id").collect()] == ["invalid"] * 3 + ["valid"] * 2
+
+
+def test_messages_are_parsed_as_json_no_more_often_than_needed(spark):
+    # Made-up values: rows that are no messages keep what fields they have.
+    values = ["u i c pv 7", "5", "", None, " null ", '[{"name":"a"}]', '{"name":"b"} tail', '{"name":"c"},0']
+    tagged = tag_messages(_raw(spark, values))
+    assert [(r["status"], r["name"], r["time_long"]) for r in tagged.orderBy("record_id").collect()] == [
+        ("invalid", None, 0)] * 3 + [("dropped", None, 0)] * 2 + [("invalid", name, 0) for name in (None, "b", "c")]
+    plan = tagged.select("status")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 2  # the message, and whether anything follows it
+    assert "WHEN Contains(value" in plan
