Quality rules: count symbols in bytes, not characters

Symptom: op7_quality_rules spent over 90 % of its CPU time on counting in Python.
Evidence: On 4,000 documents, removing the symbols from the text as characters took 374 of 540 microseconds a document; on its bytes it takes 8.
Fix: Symbols are ASCII, so they are counted in the UTF-8 bytes that the other counts use already. A text without words has none.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 495 -> 366 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2526 -> 1466 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 53 -> 33 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 344 -> 297 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -30,7 +30,7 @@ ERROR = 0.05
 #: Cutoffs to choose from, from lenient to strict.
 CUTOFFS = tuple(round(1 - 0.05 * i, 2) for i in range(1, 19)) + (0.08, 0.06, 0.04, 0.03, 0.02)
 _FEW_STRATA = 10_000
-_SYMBOLS = str.maketrans("", "", "#*$%&|<>")
+_SYMBOLS = b"#*$%&|<>"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks")
 
 
@@ -39,7 +39,8 @@ def count_text(text: str | None) -> tuple[int, ...]:
     raw = (text or "").encode()
     words = raw.split()
     if not words:
-        return 0, 0, len(text or "") - len((text or "").translate(_SYMBOLS)), 0, 0, 0, 0, 0
+        return (0,) * len(_COUNTS)
+    symbols = len(raw) - len(raw.translate(None, _SYMBOLS))
     joined = b"".join(words)
     chars = np.frombuffer(joined, np.uint8)
     lines = [line for line in raw.split(b"\n") if line.strip()]
@@ -52,7 +53,7 @@ def count_text(text: str | None) -> tuple[int, ...]:
         for i in range(3):
             inside[again + i] = True
         repeated = int(inside.sum())
-    return (len(words), int(((chars & 0xC0) != 0x80).sum()), len(text) - len(text.translate(_SYMBOLS)), len(lines) - len(set(lines)), repeated,
+    return (len(words), int(((chars & 0xC0) != 0x80).sum()), symbols, len(lines) - len(set(lines)), repeated,
             len(lines), int(((chars >= 65) & (chars <= 90)).sum()), joined.count(b"!") + joined.count(b"?"))
 
 

@@ -10,7 +10,7 @@ from eddy.llm import quality
 
 DOCS = "doc_id bigint, text string, lang string, stratum string"
 #: Invented texts with odd white space, repeats, symbols and none at all.
-TEXTS = [None, "", " \n\t ", "a b c a b c d", "a\x0bb\x0cc\rd", "née 東京 *# $5 <b>\n\nx\nx \nx", "no break one word", "z " * 400, "A! b? C!\nA! b? C!\nend"]
+TEXTS = [None, "", " \n\t ", "a b c a b c d", "a\x0bb\x0cc\rd", "née 東京 *# $5 <b>\n\nx\nx \nx", "no break one word", "z " * 400, "A! b? C!\nA! b? C!\nend", " 漢# #*$%&|<>é \n<"]
 
 
 def plain_counts(text: str | None) -> tuple[int, int, int, int, int]:
